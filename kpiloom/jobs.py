@@ -12,16 +12,19 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators import analytics as A
 from .operators import discovery as D
 from .operators import facts as FA
 from .operators import manifest as MF
+from .operators import profiles as P
 from .operators import quality as Q
 from .operators import structure as S
 from .plans import execute as X
-from .session import join_path, output_root
+from .plans import resume as RS
+from .session import fresh_dir, join_path, output_root
 from .sources.tables import Corpus
 
-_RUNS: dict[tuple[str, str], str] = {}
+_RUNS: dict[tuple[str, str], X.RunOutputs] = {}
 
 
 def corpus(spark: SparkSession, root: str) -> Corpus:
@@ -31,12 +34,14 @@ def corpus(spark: SparkSession, root: str) -> Corpus:
 def run_outputs(spark: SparkSession, root: str) -> X.RunOutputs:
     """The written extraction run of ``root`` in this session, run once on first use."""
     key = (spark.sparkContext.applicationId, root)
-    out = _RUNS.get(key)
-    if out is None:
-        tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-        out = join_path(output_root(spark), f"run-{spark.sparkContext.applicationId}-{tag}")
-        _RUNS[key] = out
-    return X.run_kpi_extraction(spark, corpus(spark, root), out)
+    done = _RUNS.get(key)
+    if done is not None:
+        return done
+    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+    out = join_path(output_root(spark), f"run-{spark.sparkContext.applicationId}-{tag}")
+    done = X.run_kpi_extraction(spark, corpus(spark, root), out)
+    _RUNS[key] = done
+    return done
 
 
 def run_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -276,3 +281,115 @@ def unit_catalogue(spark, root):
 def kpi_search(spark, root):
     """Facts whose KPI mentions water withdrawal."""
     return Q.kpi_search(run_facts(spark, root))
+
+
+# ------------------------------------------------------------- input profiles
+
+
+def page_text_quality(spark, root):
+    """Per document: missing, blank, repeated and out-of-range pages and longest text."""
+    c = corpus(spark, root)
+    return P.page_text_quality(c.files, c.page_texts)
+
+
+def grid_shape_profile(spark, root):
+    """Per engine: empty, blank, ragged and usable grids and their sizes."""
+    return P.grid_shape_profile(corpus(spark, root).grids)
+
+
+def redelivered_grids(spark, root):
+    """Grids delivered more than once."""
+    return P.redelivered_grids(corpus(spark, root).grids)
+
+
+def cross_engine_agreement(spark, root):
+    """Agreement of the two detectors' cells on pages both read."""
+    return P.cross_engine_agreement(corpus(spark, root).grids)
+
+
+def late_grid_report(spark, root):
+    """Detector result lateness per engine and extraction day."""
+    return P.late_grid_report(corpus(spark, root).grids)
+
+
+def number_format_profile(spark, root):
+    """Number-writing styles per document."""
+    return P.number_format_profile(corpus(spark, root).grids)
+
+
+def header_label_catalogue(spark, root):
+    """Collapsed column headers with unit and implied scope."""
+    return P.header_label_catalogue(corpus(spark, root).grids)
+
+
+def extractor_failure_summary(spark, root):
+    """Detector failures per engine and reason."""
+    return P.extractor_failure_summary(corpus(spark, root).failures)
+
+
+def unclaimed_tables(spark, root):
+    """Usable tables on pages no ready manifest entry asks for."""
+    c = corpus(spark, root)
+    work = MF.page_work_list(MF.manifest_gate(MF.manifest_scan(c.manifest), c.files))
+    return P.unclaimed_tables(c.grids, work)
+
+
+# ------------------------------------------------------------ run reports
+
+
+def _run_parts(spark, root):
+    out = run_outputs(spark, root)
+    c = corpus(spark, root)
+    entries = out.read("entries")
+    gated = MF.manifest_gate(entries, c.files)
+    work = MF.page_work_list(gated)
+    return out, c, entries, gated, work
+
+
+def document_coverage(spark, root):
+    """Per document: entries by status, blocks, pages, tables and facts."""
+    out, c, entries, gated, work = _run_parts(spark, root)
+    return A.document_coverage(gated, work, out.selected, out.facts)
+
+
+def topic_coverage_matrix(spark, root):
+    """Per year and topic: entries, documents with facts and facts."""
+    out, c, entries, gated, work = _run_parts(spark, root)
+    return A.topic_coverage_matrix(entries, c.topics, out.facts)
+
+
+def engine_effectiveness(spark, root):
+    """Blocks won, tables, facts and failures per detector."""
+    out, c, entries, gated, work = _run_parts(spark, root)
+    blocks = work.select("entry_id", "block_idx", "block", "pdf_path").distinct()
+    return A.engine_effectiveness(blocks, out.selected, out.facts, c.failures)
+
+
+def kpi_value_stats(spark, root):
+    """Count, min, max, mean and exact median per KPI, unit and scope."""
+    return A.kpi_value_stats(run_facts(spark, root))
+
+
+def kpi_outliers(spark, root):
+    """Facts far from their KPI's median by a robust z-score."""
+    return A.kpi_outliers(run_facts(spark, root))
+
+
+def kpi_value_quantiles_approx(spark, root):
+    """Approximate quartiles and 95th percentile per KPI and unit."""
+    return A.kpi_value_quantiles_approx(run_facts(spark, root))
+
+
+def distinct_kpi_approx(spark, root):
+    """Approximate distinct KPI names per category."""
+    return A.distinct_kpi_approx(run_facts(spark, root))
+
+
+def extraction_resume(spark, root):
+    """A resumable extraction run: finished waves of entry blocks are kept across restarts.
+
+    Pass the same output folder again after a stop to continue; this entry
+    point starts a new run folder and runs it to the end.
+    """
+    out = fresh_dir(output_root(spark), "resumable")
+    return RS.run_resumable(spark, corpus(spark, root), out).facts.select(*Q.FACT_COLUMNS)

@@ -12,6 +12,8 @@ a projection over that page alone: no join, no shuffle of page text.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,28 +35,44 @@ def topic_rows(topics: DataFrame, max_rows: int = MAX_TOPICS) -> list:
     return sorted(rows, key=lambda r: (r["topic_idx"], r["table_name"]))
 
 
+TOPIC_SCHEMA = (
+    "array<struct<topic_idx:int,table_name:string,pillar:string,category:string,notes:string,keywords:array<string>>>"
+)
+
+
 def topics_literal(rows: list) -> Column:
-    """The topic rows as a literal array of structs."""
-    def s(v):
-        return F.lit(v).cast("string")
-
-    items = [
-        F.struct(
-            F.lit(r["topic_idx"]).cast("int").alias("topic_idx"),
-            s(r["table_name"]).alias("table_name"),
-            s(r["pillar"]).alias("pillar"),
-            s(r["category"]).alias("category"),
-            s(r["notes"]).alias("notes"),
-            F.array(*[s(k) for k in (r["keywords"] or [])]).cast("array<string>").alias("keywords"),
-        )
+    """The topic rows as one constant array of structs.
+
+    The rows travel as a single JSON string literal; ``from_json`` over a
+    literal is folded into a constant by the optimizer, which keeps the plan
+    small however many topics and keywords there are.
+    """
+    payload = [
+        {
+            "topic_idx": r["topic_idx"],
+            "table_name": r["table_name"],
+            "pillar": r["pillar"],
+            "category": r["category"],
+            "notes": r["notes"],
+            "keywords": list(r["keywords"] or []),
+        }
         for r in rows
     ]
-    return F.array(*items)
+    return F.from_json(F.lit(json.dumps(payload)), TOPIC_SCHEMA)
+
 
+def with_lower(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``_low``, the lower-cased text, as its own column.
 
-def page_tags(text: Column, topics: Column) -> Column:
-    """Topics with at least one keyword in the lower-cased text, each with its count of distinct keywords found."""
-    low = F.lower(text)
+    Lambdas of higher-order functions evaluate outer expressions once per
+    element, so the lower-cased text is computed once here and referenced by
+    name (twice, so that the optimizer keeps it materialized).
+    """
+    return df.withColumn("_low", F.lower(F.col(text)))
+
+
+def page_tags(low: Column, topics: Column) -> Column:
+    """Topics with at least one keyword in the lower-cased text ``low``, with their count of distinct keywords found."""
     hits = F.transform(
         topics,
         lambda t: F.struct(
@@ -62,32 +80,37 @@ def page_tags(text: Column, topics: Column) -> Column:
             F.size(F.filter(F.array_distinct(t["keywords"]), lambda k: low.contains(k))).alias("n_keywords"),
         ),
     )
-    return F.filter(hits, lambda h: h["n_keywords"] > 0)
+    return F.when(low.isNotNull(), F.filter(hits, lambda h: h["n_keywords"] > 0))
 
 
 def topic_tagging(page_texts: DataFrame, topics: DataFrame) -> DataFrame:
     """One row per distinct (pdf_path, page, table_name) whose page text holds a keyword of the topic."""
     lit = topics_literal(topic_rows(topics))
-    pages = page_texts.where(F.col("text").isNotNull() & (F.col("text") != ""))
-    tags = explode_rows(pages, ["pdf_path", "page"], page_tags(F.col("text"), lit), "t")
+    pages = with_lower(page_texts.where(F.col("text").isNotNull() & (F.col("text") != "")))
+    tags = explode_rows(pages, ["pdf_path", "page"], page_tags(F.col("_low"), lit), "t")
     # Repeated page rows are copies and give identical tags; only the small tag rows are de-duplicated.
     return tags.select("pdf_path", "page", F.col("t.table_name").alias("table_name"),
                        F.col("t.n_keywords").cast("int").alias("n_keywords")).distinct()
 
 
-def page_refs(text: Column) -> Column:
-    """Distinct referenced pages of a text with their mention counts."""
-    refs = F.transform(F.regexp_extract_all(F.lower(text), F.lit(T.PAGE_REFERENCE), 1), lambda x: x.cast("int"))
-    return F.transform(
+def with_refs(df: DataFrame, low: str = "_low") -> DataFrame:
+    """Add ``_refs``, every page reference of the lower-cased text in order, as its own column."""
+    refs = F.transform(F.regexp_extract_all(F.col(low), F.lit(T.PAGE_REFERENCE), 1), lambda x: x.cast("int"))
+    return df.withColumn("_refs", refs)
+
+
+def page_refs(refs: Column) -> Column:
+    """Distinct referenced pages with their mention counts, from the ``_refs`` column."""
+    return F.when(refs.isNotNull(), F.transform(
         F.array_distinct(refs),
         lambda r: F.struct(r.alias("ref_page"), F.size(F.filter(refs, lambda x: x == r)).alias("n_mentions")),
-    )
+    ))
 
 
 def page_reference_mining(page_texts: DataFrame) -> DataFrame:
     """One row per distinct (pdf_path, page, ref_page) with the number of mentions on the page."""
-    pages = page_texts.where(F.col("text").isNotNull())
-    refs = explode_rows(pages, ["pdf_path", "page"], page_refs(F.col("text")), "r")
+    pages = with_refs(with_lower(page_texts.where(F.col("text").isNotNull())))
+    refs = explode_rows(pages, ["pdf_path", "page"], page_refs(F.col("_refs")), "r")
     return refs.select("pdf_path", "page", F.col("r.ref_page").alias("ref_page"),
                        F.col("r.n_mentions").cast("int").alias("n_mentions")).distinct()
 
@@ -105,10 +128,11 @@ def overview_hits(targets: DataFrame, files: DataFrame, page_texts: DataFrame, t
     lit = topics_literal(topic_rows(topics))
     ov = catalogued_targets(targets, files).where("overview_found").select(F.col("overview_path").alias("pdf_path")).distinct()
     pages = page_texts.where(F.col("text").isNotNull() & (F.col("text") != "")).join(ov, "pdf_path", "left_semi")
+    pages = with_refs(with_lower(pages))
     per_page = pages.select(
         "pdf_path", "page",
-        F.transform(page_tags(F.col("text"), lit), lambda h: h["table_name"]).alias("topics"),
-        F.transform(page_refs(F.col("text")), lambda r: r["ref_page"]).alias("refs"),
+        F.transform(page_tags(F.col("_low"), lit), lambda h: h["table_name"]).alias("topics"),
+        F.array_distinct(F.col("_refs")).alias("refs"),
     )
     per_page = where_computed(per_page, F.size("topics") > 0).distinct()
     return per_page
@@ -174,10 +198,11 @@ def keyword_hit_stats(page_texts: DataFrame, topics: DataFrame, targets: DataFra
     """
     rows = topic_rows(topics)
     pairs = [(r["table_name"], k) for r in rows for k in (r["keywords"] or [])]
-    kw = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(k).alias("keyword")) for t, k in pairs])
-    pages = page_texts.where(F.col("text").isNotNull())
-    low = F.lower(F.col("text"))
-    hits = explode_rows(pages, ["pdf_path", "page"], F.filter(kw, lambda x: low.contains(x["keyword"])), "k")
+    kw = F.from_json(F.lit(json.dumps([{"table_name": t, "keyword": k} for t, k in pairs])),
+                     "array<struct<table_name:string,keyword:string>>")
+    pages = with_lower(page_texts.where(F.col("text").isNotNull()))
+    low = F.col("_low")
+    hits = explode_rows(pages, ["pdf_path", "page"], F.when(low.isNotNull(), F.filter(kw, lambda x: low.contains(x["keyword"]))), "k")
     hits = hits.select("pdf_path", "page", F.col("k.table_name").alias("table_name"), F.col("k.keyword").alias("keyword")).distinct()
     ov = targets.where(F.col("overview_path").isNotNull()).select(F.col("overview_path").alias("pdf_path")).distinct()
     ov = ov.withColumn("is_ov", F.lit(1))

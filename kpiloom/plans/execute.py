@@ -18,6 +18,8 @@ interrupted run resumes after its last finished stage.
 
 from __future__ import annotations
 
+import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +50,17 @@ class RunOutputs:
         return self.read("selected")
 
 
+LOG = logging.getLogger("kpiloom.run")
+
+
 def _stage(spark: SparkSession, path: str, build, writer=sinks.write_parquet) -> None:
-    if not sinks.is_complete(spark, path):
-        writer(build(), path)
+    """Write one stage unless its committed output already exists."""
+    if sinks.is_complete(spark, path):
+        LOG.info("stage %s already complete", path)
+        return
+    t0 = time.time()
+    writer(build(), path)
+    LOG.info("stage %s written in %.2fs", path, time.time() - t0)
 
 
 def run_kpi_extraction(spark: SparkSession, corpus: Corpus, out_dir: str, write_reports: bool = True) -> RunOutputs:

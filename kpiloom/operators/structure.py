@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..functions.arrays import explode_rows, posexplode_rows, where_computed
 
-EMPTY_INT_ARRAY = F.array().cast("array<int>")
-EMPTY_STR_ARRAY = F.array().cast("array<string>")
+
+
+def _empty(kind: str) -> Column:
+    """An empty array literal of the given element type."""
+    return F.array().cast(kind)
 
 
 GRID_COLUMNS = ["grid_id", "pdf_path", "page", "engine", "table_seq", "grid"]
@@ -46,14 +49,14 @@ def distinct_pages(page_texts: DataFrame) -> DataFrame:
 
 def _upto(n: Column) -> Column:
     """[0, 1, ..., n-1], empty when n <= 0."""
-    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(EMPTY_INT_ARRAY)
+    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(_empty("array<int>"))
 
 
 def clean_grid(grid: Column) -> Column:
     """Clean every cell of a grid; a null grid becomes empty."""
     return F.transform(
         F.coalesce(grid, F.array().cast("array<array<string>>")),
-        lambda r: F.transform(F.coalesce(r, EMPTY_STR_ARRAY), lambda c: T.clean(c)),
+        lambda r: F.transform(F.coalesce(r, _empty("array<string>")), lambda c: T.clean(c)),
     )
 
 
@@ -134,7 +137,7 @@ def parse_tables(df: DataFrame, cleaned: str = "cleaned") -> DataFrame:
 
     has_body = F.col("body_rows") >= 1
     stage6 = stage5.withColumn(
-        "headers", F.when(has_body, F.transform(_upto(F.col("n_cols")), header_label)).otherwise(EMPTY_STR_ARRAY)
+        "headers", F.when(has_body, F.transform(_upto(F.col("n_cols")), header_label)).otherwise(_empty("array<string>"))
     ).withColumn(
         "body", F.when(has_body, F.slice(p, h + 1, F.col("body_rows"))).otherwise(F.array().cast("array<array<string>>"))
     )

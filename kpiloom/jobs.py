@@ -393,3 +393,43 @@ def extraction_resume(spark, root):
     """
     out = fresh_dir(output_root(spark), "resumable")
     return RS.run_resumable(spark, corpus(spark, root), out).facts.select(*Q.FACT_COLUMNS)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _stream_dir(spark, name):
+    return fresh_dir(output_root(spark), f"stream-{name}")
+
+
+def streaming_page_tagging(spark, root):
+    """Topic tags of page text read as a stream."""
+    from .sources.tables import table_path
+    from .streaming import jobs as SJ
+
+    return SJ.run_page_tagging(spark, table_path(root, "page_texts"), corpus(spark, root).topics,
+                               _stream_dir(spark, "tagging"))
+
+
+def streaming_grid_facts(spark, root):
+    """Facts of detected grids read as a stream, re-deliveries dropped."""
+    from .sources.tables import table_path
+    from .streaming import jobs as SJ
+
+    return SJ.run_grid_facts(spark, table_path(root, "table_grids"), _stream_dir(spark, "grid-facts"))
+
+
+def streaming_failure_counts(spark, root):
+    """Detector failures per engine and hour from a stream."""
+    from .sources.tables import table_path
+    from .streaming import jobs as SJ
+
+    return SJ.run_failure_counts(spark, table_path(root, "extract_failures"), _stream_dir(spark, "failures"))
+
+
+def streaming_grid_arrivals(spark, root):
+    """Grids per engine and extraction day from a stream, with late arrivals."""
+    from .sources.tables import table_path
+    from .streaming import jobs as SJ
+
+    return SJ.run_grid_arrivals(spark, table_path(root, "table_grids"), _stream_dir(spark, "arrivals"))

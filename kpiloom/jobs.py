@@ -433,3 +433,34 @@ def streaming_grid_arrivals(spark, root):
     from .streaming import jobs as SJ
 
     return SJ.run_grid_arrivals(spark, table_path(root, "table_grids"), _stream_dir(spark, "arrivals"))
+
+
+# ------------------------------------------------------------ similarity
+
+
+def near_duplicate_tables(spark, root):
+    """Pairs of tables on different pages with nearly the same cells."""
+    from .operators import similarity as SIM
+
+    return SIM.near_duplicate_tables(corpus(spark, root).grids)
+
+
+def table_family_components(spark, root):
+    """Families of near-identical tables across pages and documents."""
+    from .operators import similarity as SIM
+
+    return SIM.table_family_components(corpus(spark, root).grids)
+
+
+def kpi_label_clustering(spark, root):
+    """Clusters of KPI name variants with similar wording."""
+    from .operators import similarity as SIM
+
+    return SIM.kpi_label_clustering(run_facts(spark, root))
+
+
+def frequent_labels_approx(spark, root):
+    """KPI labels carried by at least 0.5% of labelled table rows."""
+    from .operators import similarity as SIM
+
+    return SIM.frequent_labels(corpus(spark, root).grids)

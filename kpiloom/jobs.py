@@ -464,3 +464,23 @@ def frequent_labels_approx(spark, root):
     from .operators import similarity as SIM
 
     return SIM.frequent_labels(corpus(spark, root).grids)
+
+
+# ------------------------------------------------------------ learned scores
+
+
+def table_page_detector(spark, root):
+    """Learned score per page that it holds a usable table."""
+    from .operators import learn as L
+
+    c = corpus(spark, root)
+    return L.table_page_detector(c.page_texts, c.grids)
+
+
+def page_topic_classifier(spark, root):
+    """Learned score per page and topic, trained on manifest-labelled pages."""
+    from .operators import learn as L
+
+    c = corpus(spark, root)
+    work = MF.page_work_list(MF.manifest_gate(MF.manifest_scan(c.manifest), c.files))
+    return L.page_topic_classifier(c.page_texts, c.topics, work)

@@ -142,9 +142,8 @@ def topic_page_index(targets: DataFrame, files: DataFrame, page_texts: DataFrame
     """For each target with a catalogued overview and each topic, the referenced report pages ('?' if none)."""
     rows = topic_rows(topics)
     hits = overview_hits(targets, files, page_texts, topics)
-    pairs = hits.select("pdf_path", F.explode("topics").alias("table_name"), "refs").select(
-        F.col("pdf_path").alias("overview_path"), "table_name", F.explode("refs").alias("ref_page")
-    ).distinct()
+    per_topic = explode_rows(hits, ["pdf_path", "refs"], "topics", "table_name")
+    pairs = explode_rows(per_topic, [F.col("pdf_path").alias("overview_path"), "table_name"], "refs", "ref_page").distinct()
     t = catalogued_targets(targets, files).where("overview_found")
     tt = t.select("year", "pdf_path", "overview_path", F.explode(topics_literal(rows)).alias("t")).select(
         "year", "pdf_path", "overview_path", F.col("t.table_name").alias("table_name"), F.col("t.topic_idx").alias("topic_idx")

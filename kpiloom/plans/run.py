@@ -179,8 +179,8 @@ def backfill_issues(corpus: Corpus, entries_before: DataFrame) -> DataFrame:
     )
     scanned = due.where("overview_found")
     hits = D.overview_hits(scanned.drop("overview_found"), corpus.files, corpus.page_texts, corpus.topics)
-    no_ref = where_computed(hits, F.size("refs") == 0).select(
-        F.col("pdf_path").alias("overview_path"), "page", F.explode("topics").alias("table_name"))
+    no_ref = explode_rows(where_computed(hits, F.size("refs") == 0),
+                          [F.col("pdf_path").alias("overview_path"), "page"], "topics", "table_name")
     kw = _issue(
         scanned.join(no_ref, "overview_path"), code="keyword_without_reference", year=F.col("year"),
         pdf_path=F.col("pdf_path"), table_name=F.col("table_name"), page=F.col("page"),

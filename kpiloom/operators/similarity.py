@@ -29,9 +29,17 @@ def grid_tokens(grids: DataFrame, min_tokens: int = 5) -> DataFrame:
     return t.where(F.size("tokens") >= min_tokens)
 
 
+def _seeded_hash(seed: int):
+    """One member of the MinHash family: token -> xxhash64(seed, token)."""
+    def h(x: Column) -> Column:
+        return F.xxhash64(F.lit(seed), x)
+
+    return h
+
+
 def _signature(tokens: Column) -> Column:
     """Band keys of a token set: BANDS hashes of ROWS MinHash values each."""
-    mins = [F.array_min(F.transform(tokens, lambda x, s=seed: F.xxhash64(F.lit(s), x))) for seed in range(BANDS * ROWS)]
+    mins = [F.array_min(F.transform(tokens, _seeded_hash(seed))) for seed in range(BANDS * ROWS)]
     return F.array(*[F.xxhash64(F.lit(b), *mins[b * ROWS:(b + 1) * ROWS]) for b in range(BANDS)])
 
 

@@ -339,11 +339,7 @@ def unclaimed_tables(spark, root):
 
 def _run_parts(spark, root):
     out = run_outputs(spark, root)
-    c = corpus(spark, root)
-    entries = out.read("entries")
-    gated = MF.manifest_gate(entries, c.files)
-    work = MF.page_work_list(gated)
-    return out, c, entries, gated, work
+    return out, corpus(spark, root), out.read("entries"), out.read("gated"), out.read("work")
 
 
 def document_coverage(spark, root):

@@ -4,6 +4,8 @@ Stages, each a table under ``out_dir``:
 
 ``entries``   extended manifest (every line plus backfilled entries)
 ``manifest``  the extended manifest as CSV, saved when an overview was scanned
+``gated``     every entry with its gate status
+``work``      one row per ready entry, block and page
 ``selected``  the tables the cascade chose, one row per entry block and table
 ``tables``    selected tables with their parsed structure
 ``facts``     the fact table with lineage (Parquet)
@@ -79,6 +81,10 @@ def run_kpi_extraction(spark: SparkSession, corpus: Corpus, out_dir: str, write_
 
     staged = R.RunPlan(corpus)
     staged.__dict__["extended"] = (entries, plan.added)
+    _stage(spark, p("gated"), lambda: staged.gated)
+    staged.__dict__["gated"] = spark.read.parquet(p("gated"))
+    _stage(spark, p("work"), lambda: staged.work)
+    staged.__dict__["work"] = spark.read.parquet(p("work"))
     _stage(spark, p("selected"), lambda: staged.selected)
     selected = spark.read.parquet(p("selected"))
     _stage(spark, p("tables"), lambda: staged.selected_tables(selected))

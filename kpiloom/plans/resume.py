@@ -50,6 +50,10 @@ def run_resumable(
     X._stage(spark, p("entries"), lambda: plan.entries)
     staged = R.RunPlan(corpus)
     staged.__dict__["extended"] = (spark.read.parquet(p("entries")), None)
+    X._stage(spark, p("gated"), lambda: staged.gated)
+    staged.__dict__["gated"] = spark.read.parquet(p("gated"))
+    X._stage(spark, p("work"), lambda: staged.work)
+    staged.__dict__["work"] = spark.read.parquet(p("work"))
     X._stage(spark, p("selected"), lambda: staged.selected)
     selected = spark.read.parquet(p("selected"))
     bounds = wave_bounds(selected, waves)

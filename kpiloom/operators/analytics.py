@@ -1,8 +1,8 @@
 """Reports over a finished run: coverage, engine comparison and value statistics.
 
 Exact medians are computed without gathering a group's values in one place:
-values are counted per (group, value) first (map-side combine), and ranks are
-running sums over those distinct values. Approximate variants use Spark's
+values are counted per (group, value) first (map-side combine), laid out by
+range partitioning, and ranked by partition offsets plus running sums. Approximate variants use Spark's
 sketches (``percentile_approx``, ``approx_count_distinct``).
 """
 
@@ -83,17 +83,31 @@ def engine_effectiveness(blocks: DataFrame, selected: DataFrame, facts: DataFram
     )
 
 
-def exact_medians(values: DataFrame, keys: list[str], value: str, name: str = "median_value") -> DataFrame:
+def exact_medians(values: DataFrame, keys: list[str], value: str, name: str = "median_value",
+                  partitions: int | None = None) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of the two middle values.
 
-    Values are first counted per (group, value), so a group's repeated values
-    collapse map-side; ranks are running sums of those counts in value order.
+    Values are counted per (group, value) first, so repeats collapse map-side.
+    The distinct rows are then range partitioned by (group, value): a group
+    with many distinct values spans several partitions instead of one task.
+    Per (group, partition) totals give each partition's rank offset through a
+    small window over at most one row per partition a group touches; ranks
+    inside a partition come from a window keyed by (group, partition), whose
+    size the range partitioning bounds. The layout is checkpointed so the
+    partition ids stay fixed between the two uses.
     """
+    spark = values.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dv = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = dv.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(*keys)))
-    ranked = ranked.withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
+    laid = dv.repartitionByRange(n_parts, *keys, value).withColumn("_part", F.spark_partition_id()).checkpoint()
+    per_part = laid.groupBy(*keys, "_part").agg(F.sum("_c").alias("_pc"))
+    grp = Window.partitionBy(*keys)
+    offsets = per_part.withColumn(
+        "_off", F.sum("_pc").over(grp.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn("_n", F.sum("_pc").over(grp)).select(*keys, "_part", F.coalesce("_off", F.lit(0)).alias("_off"), "_n")
+    local = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = laid.withColumn("_run", F.sum("_c").over(local)).join(offsets, [*keys, "_part"])
+    ranked = ranked.withColumn("_hi", F.col("_off") + F.col("_run")).withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
     hit_lo = (F.col("_lo") <= lo_rank) & (lo_rank <= F.col("_hi"))

@@ -24,6 +24,7 @@ from . import structure as S
 
 HOLDOUT_BUCKETS = 5
 WORD_FEATURES = 1 << 14
+TOPIC_WORD_FEATURES = 1 << 12
 
 
 def held_out(pdf_path) -> F.Column:
@@ -63,17 +64,18 @@ LAYOUT = ["f_lines", "f_wide", "f_wide_share", "f_multi", "f_multi_share", "f_nu
           "f_digits", "f_numbers", "f_chars"]
 
 
-def featurize(data: DataFrame, extra: list[str]) -> DataFrame:
+def featurize(data: DataFrame, extra: list[str], n_words: int = WORD_FEATURES) -> DataFrame:
     """Add ``_features``: hashed word counts of the text and the given numeric columns; drops the text."""
     tok = RegexTokenizer(inputCol="text", outputCol="_words", pattern="[^\\p{L}\\p{N}]+", toLowercase=True)
-    tf = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=WORD_FEATURES)
+    tf = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=n_words)
     va = VectorAssembler(inputCols=["_tf", *extra], outputCol="_features")
     model = Pipeline(stages=[tok, tf, va]).fit(data)
     return model.transform(data).drop("text", "_words", "_tf")
 
 
-def _classifier(label: str) -> LogisticRegression:
-    return LogisticRegression(featuresCol="_features", labelCol=label, maxIter=60, regParam=0.01, elasticNetParam=0.0)
+def _classifier(label: str, max_iter: int = 60) -> LogisticRegression:
+    return LogisticRegression(featuresCol="_features", labelCol=label, maxIter=max_iter, regParam=0.01,
+                              elasticNetParam=0.0)
 
 
 def table_page_detector(page_texts: DataFrame, grids: DataFrame) -> DataFrame:
@@ -118,13 +120,14 @@ def page_topic_classifier(page_texts: DataFrame, topics: DataFrame, work: DataFr
     feats = feats.drop("_hits")
     labels = work.where(F.col("page").isNotNull()).select("pdf_path", "page", "table_name").distinct().groupBy(
         "pdf_path", "page").agg(F.collect_set("table_name").alias("labels"))
-    data = featurize(feats.drop("_low").join(labels, ["pdf_path", "page"], "left"), [*LAYOUT, *kw_cols])
+    data = featurize(feats.drop("_low").join(labels, ["pdf_path", "page"], "left"), [*LAYOUT, *kw_cols],
+                     TOPIC_WORD_FEATURES)
     data = data.select("pdf_path", "page", "labels", "_features").checkpoint()
     train = data.where(~held_out(F.col("pdf_path")))
     out = None
     for name in names:
         lab = F.when(F.array_contains(F.coalesce("labels", F.array().cast("array<string>")), name), 1.0).otherwise(0.0)
-        model = _classifier("_y").fit(train.withColumn("_y", lab))
+        model = _classifier("_y", 30).fit(train.withColumn("_y", lab))
         scored = model.transform(data).select(
             "pdf_path", "page", F.lit(name).alias("table_name"), vector_to_array("probability")[1].alias("score"))
         out = scored if out is None else out.unionByName(scored)

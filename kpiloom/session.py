@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.kpiloom.output.dir"
@@ -35,11 +34,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a private one only if none is configured.
+    """The session's shared checkpoint folder, set from ``spark.checkpoint.dir`` or Hadoop's default store.
 
-    On a cluster the folder comes from ``spark.checkpoint.dir`` (a shared file
-    system). A fresh folder is created only when the setting is absent, which
-    is the case in local tests.
+    Without a setting, a cluster gets a folder under the user's home in the
+    default file system and a local session one under the system's temporary
+    folder. A cluster whose default file system is the local disk has no
+    shared place, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,12 +47,23 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not conf:
-        conf = tempfile.mkdtemp(prefix="kpiloom-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, conf)
+        fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        if fs.getScheme() != "file":
+            conf = join_path(fs.getHomeDirectory().toString(), ".kpiloom")
+        elif sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+            conf = tempfile.mkdtemp(prefix="kpiloom-ckpt-")
+        else:
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so that it survives lost executors and is computed once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for job outputs: ``spark.kpiloom.output.dir`` if set, else under the checkpoint folder."""
     conf = spark.conf.get(OUTPUT_CONF, None)
@@ -75,13 +86,19 @@ def join_path(parent: str, *parts: str) -> str:
     return out
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is local, else None."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the store that Spark resolves it to."""
+    p, fs = _store(spark, path)
+    return bool(fs.exists(p))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path``, sorted; empty when it does not exist."""
+    p, fs = _store(spark, path)
+    return sorted(x.getPath().getName() for x in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def _store(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(sc._jsc.hadoopConfiguration())

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import durable
+
 ENGINES = ("lattice", "stream", "text")
 
 
@@ -99,7 +101,7 @@ def exact_medians(values: DataFrame, keys: list[str], value: str, name: str = "m
     spark = values.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dv = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    laid = dv.repartitionByRange(n_parts, *keys, value).withColumn("_part", F.spark_partition_id()).checkpoint()
+    laid = durable(dv.repartitionByRange(n_parts, *keys, value).withColumn("_part", F.spark_partition_id()))
     per_part = laid.groupBy(*keys, "_part").agg(F.sum("_c").alias("_pc"))
     grp = Window.partitionBy(*keys)
     offsets = per_part.withColumn(

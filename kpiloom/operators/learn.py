@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..functions.arrays import where_computed
+from ..session import durable
 from . import discovery as D
 from . import structure as S
 
@@ -85,7 +86,7 @@ def table_page_detector(page_texts: DataFrame, grids: DataFrame) -> DataFrame:
     usable = where_computed(parsed, F.col("body_rows") >= 1).select("pdf_path", "page").distinct().withColumn(
         "label", F.lit(1.0))
     data = feats.join(usable, ["pdf_path", "page"], "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
-    data = VectorAssembler(inputCols=LAYOUT, outputCol="_features").transform(data).drop("text").checkpoint()
+    data = durable(VectorAssembler(inputCols=LAYOUT, outputCol="_features").transform(data).drop("text"))
     trees = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=60, maxDepth=4, seed=7)
     model = trees.fit(data.where(~held_out(F.col("pdf_path"))))
     scored = model.transform(data)
@@ -122,7 +123,7 @@ def page_topic_classifier(page_texts: DataFrame, topics: DataFrame, work: DataFr
         "pdf_path", "page").agg(F.collect_set("table_name").alias("labels"))
     data = featurize(feats.drop("_low").join(labels, ["pdf_path", "page"], "left"), [*LAYOUT, *kw_cols],
                      TOPIC_WORD_FEATURES)
-    data = data.select("pdf_path", "page", "labels", "_features").checkpoint()
+    data = durable(data.select("pdf_path", "page", "labels", "_features"))
     train = data.where(~held_out(F.col("pdf_path")))
     out = None
     for name in names:

@@ -92,6 +92,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file rather than a folder."""
+    p, fs = _store(spark, path)
+    return bool(fs.exists(p)) and not fs.getFileStatus(p).isDirectory()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of folder ``path``, sorted; empty when it does not exist."""
     p, fs = _store(spark, path)

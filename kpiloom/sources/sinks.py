@@ -8,11 +8,9 @@ job commit.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import local_path
+from ..session import join_path, path_exists
 
 COMMIT_V1 = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
 
@@ -45,13 +43,7 @@ def write_json(df: DataFrame, path: str) -> None:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Spark output (its ``_SUCCESS`` marker exists)."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(os.path.join(lp, "_SUCCESS"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return path_exists(spark, join_path(path, "_SUCCESS"))
 
 
 def kpi_sink(df: DataFrame, path: str) -> None:

@@ -13,7 +13,6 @@ bounds it, because a copy may arrive any time after its original.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.arrays import explode_rows
 from ..operators import discovery as D
 from ..operators import facts as FA
-from ..session import join_path, local_path
+from ..session import is_file, join_path
 from ..sources import sinks
 
 
@@ -32,9 +31,8 @@ def read_stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch
     single file is streamed from its parent folder, restricted to its name.
     """
     reader = spark.readStream.schema(like.schema).option("maxFilesPerTrigger", files_per_batch)
-    lp = local_path(path)
-    if lp is not None and os.path.isfile(lp):
-        parent, name = os.path.split(lp)
+    if is_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 

@@ -14,6 +14,7 @@ next one, which is checked when it is loaded.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -31,7 +32,11 @@ SPACE = re.compile(rb"[ \n]")
 CUT_BITS = 11
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Chunks and words that a Python worker remembers.
-CHUNKS, WORDS = 4_000, 400_000
+CHUNKS, WORDS = 2_000, 250_000
+#: Bytes of text encoded before results are handed on.
+HAND_ON = 4_000_000
+#: Words of lower-case Latin letters in composed form, with a stop or comma after them or not.
+LETTERS = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
 
 
 class NotBySpace(ValueError):
@@ -61,6 +66,20 @@ class ChunkEncoder:
         if both != a + b:
             raise NotBySpace("chunks can't be joined at white space with this tokenizer")
         self.between = self._decode(both)[len(self._decode(a)):-len(self._decode(b))]
+        # Words of plain letters need no normalizing and splitting; the vocabulary's merges alone encode them faster.
+        parts = json.loads(model)
+        splits = parts["pre_tokenizer"] or {}
+        parts["normalizer"] = None
+        parts["pre_tokenizer"] = next((p for p in splits.get("pretokenizers", [splits]) if p.get("type") == "ByteLevel"), None)
+        self.merges = Tokenizer.from_str(json.dumps(parts))
+        self.ends = {end: self._encode(end) for end in ("", ".", ",")}
+        self.folds = self._encode("Straße, élan. Bc") == [
+            i for w, end in (("straße", ","), ("élan", "."), ("bc", "")) for i in self._merged(w) + self.ends[end]]
+
+    def _merged(self, word: str) -> list[int]:
+        if word.isascii():
+            return [t.id for t in self.merges.model.tokenize(word)]
+        return self.merges.encode(word, add_special_tokens=False).ids
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -83,7 +102,16 @@ class ChunkEncoder:
         return np.frombuffer(b"".join([ids for ids, _ in found]), np.int32), self.between.join([t for _, t in found])
 
     def _learn(self, words: list[bytes]) -> None:
-        got = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        got: list[list[int]] = [[] for _ in words]
+        others = []
+        for i, w in enumerate(w.decode() for w in words):
+            letters = LETTERS.fullmatch(w) if self.folds else None
+            if letters:
+                got[i] = self._merged(letters[1]) + self.ends[letters[2]]
+            else:
+                others.append((i, w))
+        for (i, _), e in zip(others, self.tokenizer.encode_batch_fast([w for _, w in others], add_special_tokens=False)):
+            got[i] = e.ids
         texts = self.tokenizer.decode_batch(got, skip_special_tokens=False)
         self.words.update({w: (array("i", ids).tobytes(), t) for w, ids, t in zip(words, got, texts)})
 
@@ -99,6 +127,8 @@ class ChunkEncoder:
     def run(self, text: str | None) -> tuple[np.ndarray, str]:
         """Token ids of a whole text and the text that they decode to; null is empty."""
         data = (text or "").encode("utf-8", "replace")
+        if self.folds and b"<" not in data:
+            data = data.lower()
         out, joint, at = [], b"", 0
         for end in [*cuts(data), len(data)]:
             chunk = data[at:end]
@@ -136,6 +166,14 @@ def encode_decode(text: Column, tokenizer_file: str) -> Column:
     def run(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(model.value)
         for texts in parts:
-            yield pd.DataFrame([encoder.run(t) for t in texts], columns=["ids", "decoded"])
+            done, size = [], 0
+            for t in texts:
+                done.append(encoder.run(t))
+                size += len(t or "")
+                if size >= HAND_ON:
+                    yield pd.DataFrame(done, columns=["ids", "decoded"])
+                    done, size = [], 0
+            if done:
+                yield pd.DataFrame(done, columns=["ids", "decoded"])
 
     return run(text)

@@ -64,12 +64,11 @@ class FactorizationMachine:
 
 def _telling_buckets(texts: list[np.ndarray], toxic: np.ndarray, min_texts: int, least: float = 12.0) -> np.ndarray:
     """Buckets in at least ``min_texts`` texts whose share differs between the labels (chi-square of ``least`` or more)."""
-    every = np.concatenate([np.empty(0, np.int64), *texts]).astype(np.int64)
-    buckets, at, seen = np.unique(every, return_inverse=True, return_counts=True)
     n, share = max(1, len(texts)), toxic.mean() if len(toxic) else 0.0
-    bad = np.bincount(at, np.repeat(toxic, [len(t) for t in texts]), len(buckets)) if len(buckets) else seen
+    seen, bad = (np.bincount(np.concatenate([np.empty(0, np.int32), *some]), minlength=BUCKETS)
+                 for some in (texts, [t for t, y in zip(texts, toxic) if y]))
     spread = seen * share * (1 - share) * (1 - seen / n)
-    return buckets[(seen >= min_texts) & ((bad - seen * share) ** 2 >= least * np.maximum(spread, 1e-9))]
+    return np.flatnonzero((seen >= min_texts) & ((bad - seen * share) ** 2 >= least * np.maximum(spread, 1e-9)))
 
 
 def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, min_texts: int = 5, factors: int = 4, epochs: int = 30,
@@ -127,7 +126,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 12_000) ->
     got = docs.select("doc_id", "text").join(sample, "doc_id").select(terms("text").alias("terms"), "is_toxic").toArrow()
     column = got.column("terms").combine_chunks()
     flat, ends = column.values.to_numpy(), column.offsets.to_numpy()
-    return fit_machine([flat[i:j].astype(np.int64) for i, j in zip(ends, ends[1:])], got.column("is_toxic").to_numpy().astype(float))
+    return fit_machine([flat[i:j] for i, j in zip(ends, ends[1:])], got.column("is_toxic").to_numpy().astype(float))
 
 
 def toxicity_score(text: Column, machine: FactorizationMachine) -> Column:

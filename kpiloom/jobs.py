@@ -21,10 +21,10 @@ from .operators import quality as Q
 from .operators import structure as S
 from .plans import execute as X
 from .plans import resume as RS
-from .session import fresh_dir, join_path, output_root
-from .sources.tables import Corpus
+from .session import fresh_dir, join_path, modified_at, output_root
+from .sources.tables import TABLES, Corpus, table_path
 
-_RUNS: dict[tuple[str, str], X.RunOutputs] = {}
+_RUNS: dict[tuple, X.RunOutputs] = {}
 
 
 def corpus(spark: SparkSession, root: str) -> Corpus:
@@ -33,7 +33,7 @@ def corpus(spark: SparkSession, root: str) -> Corpus:
 
 def run_outputs(spark: SparkSession, root: str) -> X.RunOutputs:
     """The written extraction run of ``root`` in this session, run once on first use."""
-    key = (spark.sparkContext.applicationId, root)
+    key = (spark.sparkContext.applicationId, root, *(modified_at(spark, table_path(root, t)) for t in TABLES))
     done = _RUNS.get(key)
     if done is not None:
         return done
@@ -222,7 +222,7 @@ def kpi_extraction_run(spark, root):
 
 def raw_table_export(spark, root):
     """Body cells of every selected table with metadata and a file-safe table name."""
-    return run_outputs(spark, root).read("raw").select(
+    return run_outputs(spark, root).raw.select(
         "entry_id", "block_idx", "table_idx", "row_idx", "col_idx", "header", "text", "Year", "Pillar", "Category",
         "Source_Page", "Table_Name", "raw_name",
     )

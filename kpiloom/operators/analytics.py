@@ -49,11 +49,10 @@ def topic_coverage_matrix(entries: DataFrame, topics: DataFrame, facts: DataFram
     from .discovery import topic_rows
 
     years = entries.select("year").distinct()
-    pairs_e = entries.select("year", "table_name").distinct()
     pairs_f = facts.select(F.col("Year").alias("year"), F.col("Table_Name").alias("table_name")).distinct()
     rows = topic_rows(topics)
     tn = F.array(*[F.lit(r["table_name"]) for r in rows]) if rows else F.array().cast("array<string>")
-    all_pairs = years.select("year", F.explode(tn).alias("table_name")).unionByName(pairs_f).unionByName(pairs_e).distinct()
+    all_pairs = years.select("year", F.explode(tn).alias("table_name")).unionByName(pairs_f).distinct()
     ne = _counts(entries, ["year", "table_name"], "n_entries")
     f = facts.select(F.col("Year").alias("year"), F.col("Table_Name").alias("table_name"), "pdf_path")
     nd = _distinct_counts(f, ["year", "table_name"], "pdf_path", "n_documents")

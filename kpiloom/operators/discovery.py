@@ -5,8 +5,7 @@ Overview documents mention topic keywords next to page references such as
 backfill target's page list per topic and add the manifest entries that a
 target report still lacks.
 
-The topic list is a small dimension table. It is collected once, after a size
-check, and inlined into the page scan as a literal array, so tagging a page is
+The topic list is a small dimension table. It is collected once and inlined into the page scan as a literal array, so tagging a page is
 a projection over that page alone: no join, no shuffle of page text.
 """
 
@@ -20,18 +19,9 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..functions.arrays import explode_rows, where_computed
 
-MAX_TOPICS = 10_000
-
-
-class TooManyTopics(ValueError):
-    """The topic table is larger than the bound under which it is inlined into scans."""
-
-
-def topic_rows(topics: DataFrame, max_rows: int = MAX_TOPICS) -> list:
-    """Collect the topic table after checking that it is a bounded dimension."""
-    rows = topics.select("topic_idx", "table_name", "pillar", "category", "notes", "keywords").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise TooManyTopics(f"more than {max_rows} topics; keyword tagging inlines the topic list")
+def topic_rows(topics: DataFrame) -> list:
+    """The topic list in order. It is a definition written by people, so it does not grow with the corpus."""
+    rows = topics.select("topic_idx", "table_name", "pillar", "category", "notes", "keywords").collect()
     return sorted(rows, key=lambda r: (r["topic_idx"], r["table_name"]))
 
 

@@ -47,12 +47,13 @@ def _run(detector: Detector, engine: str):
             for rec in batch.to_pylist():
                 path, content, pages = rec["pdf_path"], rec["content"], rec["pages"] or []
                 try:
-                    found = list(detector(path, content, sorted(pages)))
+                    found = [(int(page), int(seq), [[None if c is None else str(c) for c in r] for r in grid])
+                             for page, seq, grid in detector(path, content, sorted(pages))]
                 except Exception as exc:
                     emit(path, None, None, None, f"{type(exc).__name__}: {exc}")
                     continue
                 for page, seq, grid in found:
-                    emit(path, int(page), int(seq), [[None if c is None else str(c) for c in r] for r in grid], None)
+                    emit(path, page, seq, grid, None)
             yield pa.RecordBatch.from_pydict(rows, schema=out_schema)
 
     return apply

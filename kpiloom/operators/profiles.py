@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..functions.times import lag_seconds
 from . import measures as M
 from . import structure as S
 
@@ -89,23 +90,12 @@ def grid_shape_profile(grids: DataFrame) -> DataFrame:
 
 def redelivered_grids(grids: DataFrame) -> DataFrame:
     """grid_ids delivered two or more times, with whether all copies are identical."""
-    h = grids.select(
-        "grid_id", "pdf_path", "page", "engine", "table_seq",
-        F.to_json(F.struct(*[F.col(c) for c in grids.columns])).alias("row"),
-    )
-    per_version = h.groupBy("grid_id", "row").agg(
-        F.count(F.lit(1)).alias("n"), F.first("pdf_path").alias("pdf_path"), F.first("page").alias("page"),
-        F.first("engine").alias("engine"), F.first("table_seq").alias("table_seq"),
-    )
-    g = per_version.groupBy("grid_id").agg(
-        F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"),
-        F.min("pdf_path").alias("pdf_path"), F.min("page").alias("page"),
-        F.min("engine").alias("engine"), F.min("table_seq").alias("table_seq"),
-    )
-    return g.where(F.col("copies") >= 2).select(
-        "grid_id", F.col("copies").cast("long"), "pdf_path", "page", "engine", "table_seq",
-        (F.col("versions") == 1).alias("identical"),
-    )
+    again = grids.groupBy("grid_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("pdf_path").alias("pdf_path"), F.min("page").alias("page"),
+        F.min("engine").alias("engine"), F.min("table_seq").alias("table_seq")).where(F.col("copies") >= 2)
+    versions = grids.join(again.select("grid_id"), "grid_id").distinct().groupBy("grid_id").agg(F.count(F.lit(1)).alias("versions"))
+    return again.join(versions, "grid_id").select(
+        "grid_id", F.col("copies").cast("long"), "pdf_path", "page", "engine", "table_seq", (F.col("versions") == 1).alias("identical"))
 
 
 def cross_engine_agreement(grids: DataFrame) -> DataFrame:
@@ -141,12 +131,11 @@ def cross_engine_agreement(grids: DataFrame) -> DataFrame:
 def late_grid_report(grids: DataFrame) -> DataFrame:
     """Per engine and extraction day: grids, late grids (over 24 hours) and the largest lag in seconds."""
     g = S.distinct_grids(grids, ["grid_id", "engine", "extracted_at", "received_at"])
-    lag_us = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("extracted_at").cast("timestamp"))
-    g = g.select("engine", F.to_date("extracted_at").alias("day"), lag_us.alias("lag_us"))
+    g = g.select("engine", F.to_date("extracted_at").alias("day"), lag_seconds("received_at", "extracted_at").alias("lag"))
     return g.groupBy("engine", "day").agg(
         F.count(F.lit(1)).alias("n_grids"),
-        F.sum((F.col("lag_us") > 24 * 3600 * 1_000_000).cast("long")).alias("n_late"),
-        F.max(F.floor(F.col("lag_us") / 1_000_000)).cast("long").alias("max_lag_seconds"),
+        F.sum((F.col("lag") > 24 * 3600).cast("long")).alias("n_late"),
+        F.max(F.floor("lag")).cast("long").alias("max_lag_seconds"),
     )
 
 

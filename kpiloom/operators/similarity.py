@@ -3,9 +3,8 @@
 Candidate pairs come from banded MinHash signatures computed with built-in
 hash expressions (``BANDS`` bands of ``ROWS`` min-hashes each); each
 candidate is then verified with its exact Jaccard similarity, so no pair
-below the threshold is ever returned. Connected components are found by
-iterative minimum-label propagation over the verified links, cutting lineage
-with a reliable checkpoint every round.
+below the threshold is ever returned. Families and clusters are the connected
+components of the verified links.
 """
 
 from __future__ import annotations
@@ -13,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import durable
 from . import structure as S
+from .graph import connected_components
 
 BANDS = 10
 ROWS = 3
-MAX_ROUNDS = 64
 
 
 def grid_tokens(grids: DataFrame, min_tokens: int = 5) -> DataFrame:
@@ -73,27 +73,6 @@ def near_duplicate_tables(grids: DataFrame, threshold: float = 0.8) -> DataFrame
         F.col("a").alias("grid_a"), F.col("b").alias("grid_b"), F.col("jaccard").cast("double"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) for every node of an undirected edge list (a, b); component is the smallest node.
-
-    Each round gives every node the smallest label among itself and its
-    neighbours; rounds repeat until no label changes.
-    """
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = und.checkpoint()
-    labels = und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        nb = und.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b").groupBy("a").agg(
-            F.min("nl").alias("m"))
-        new = labels.join(nb.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("m", F.col("label"))).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def table_family_components(grids: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Families of near-identical grids: smallest grid_id of the component and its size."""
     pairs = near_duplicate_tables(grids, threshold).select(F.col("grid_a").alias("a"), F.col("grid_b").alias("b"))
@@ -129,7 +108,7 @@ def frequent_labels(grids: DataFrame, share: float = 0.005) -> DataFrame:
     """
     pairs = S.explode_pairs(S.parsed_grids(grids), ["grid_id"])
     rows = pairs.select("grid_id", "row_idx", "label").distinct()
-    counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
+    counts = durable(rows.groupBy("label").agg(F.count(F.lit(1)).alias("est_count")))
     n = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.where(F.col("est_count") >= F.lit(share * n)).select("label", F.col("est_count").cast("long"))
 

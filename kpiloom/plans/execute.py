@@ -23,13 +23,16 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import discovery as D
 from ..operators import manifest as MF
 from ..operators import quality as Q
-from ..session import join_path
+from ..session import join_path, modified_at
 from ..sources import sinks
 from ..sources.tables import Corpus
 from . import run as R
@@ -51,13 +54,40 @@ class RunOutputs:
     def selected(self) -> DataFrame:
         return self.read("selected")
 
+    @property
+    def raw(self) -> DataFrame:
+        """The raw tables. Their partition columns are text, whatever their values look like."""
+        found = self.read("raw").schema
+        keys = ("Year", "Table_Name")
+        schema = StructType([StructField(f.name, StringType() if f.name in keys else f.dataType) for f in found])
+        raw = self.spark.read.schema(schema).parquet(join_path(self.out_dir, "raw"))
+        return raw.withColumns({k: F.coalesce(k, F.lit("")) for k in keys})
+
 
 LOG = logging.getLogger("kpiloom.run")
 
 
-def _stage(spark: SparkSession, path: str, build, writer=sinks.write_parquet) -> None:
-    """Write one stage unless its committed output already exists."""
-    if sinks.is_complete(spark, path):
+def inputs_since(spark: SparkSession, corpus: Corpus, out_dir: str) -> int:
+    """When the present contents of the inputs were first run into ``out_dir``, in milliseconds.
+
+    The contents are known by each table's rows and the sum of their hashes,
+    which are kept beside the outputs. Outputs older than this moment come from
+    other inputs and are written again.
+    """
+    marks = []
+    for name, table in vars(corpus).items():
+        n, total = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+        marks.append((name, n, str(total)))
+    path = join_path(out_dir, "inputs")
+    if sinks.is_complete(spark, path) and sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(marks):
+        return modified_at(spark, join_path(path, "_SUCCESS"))
+    sinks.write_parquet(spark.createDataFrame(marks, "input string, n_rows long, total string").coalesce(1), path)
+    return modified_at(spark, join_path(path, "_SUCCESS"))
+
+
+def write_stage(spark: SparkSession, since: int, path: str, build, writer=sinks.write_parquet) -> None:
+    """Write one stage unless its output was committed at ``since`` or later."""
+    if sinks.is_complete(spark, path, since):
         LOG.info("stage %s already complete", path)
         return
     t0 = time.time()
@@ -70,41 +100,41 @@ def run_kpi_extraction(spark: SparkSession, corpus: Corpus, out_dir: str, write_
     def p(name: str) -> str:
         return join_path(out_dir, name)
 
+    stage = partial(write_stage, spark, inputs_since(spark, corpus, out_dir))
     plan = R.RunPlan(corpus)
-
-    _stage(spark, p("entries"), lambda: plan.entries)
+    stage(p("entries"), lambda: plan.entries)
     entries = spark.read.parquet(p("entries"))
     base_entries = MF.manifest_scan(corpus.manifest)
     due = D.due_targets(base_entries, corpus.targets, corpus.files)
     if due.where("overview_found").limit(1).count() > 0:
-        _stage(spark, p("manifest"), lambda: entries.orderBy("entry_id"), sinks.manifest_sink)
+        stage(p("manifest"), lambda: entries.orderBy("entry_id"), sinks.manifest_sink)
 
     staged = R.RunPlan(corpus)
     staged.__dict__["extended"] = (entries, plan.added)
-    _stage(spark, p("gated"), lambda: staged.gated)
+    stage(p("gated"), lambda: staged.gated)
     staged.__dict__["gated"] = spark.read.parquet(p("gated"))
-    _stage(spark, p("work"), lambda: staged.work)
+    stage(p("work"), lambda: staged.work)
     staged.__dict__["work"] = spark.read.parquet(p("work"))
-    _stage(spark, p("selected"), lambda: staged.selected)
+    stage(p("selected"), lambda: staged.selected)
     selected = spark.read.parquet(p("selected"))
-    _stage(spark, p("tables"), lambda: staged.selected_tables(selected))
+    stage(p("tables"), lambda: staged.selected_tables(selected))
     tables = spark.read.parquet(p("tables"))
-    _stage(spark, p("facts"), lambda: R.facts_from_tables(tables))
+    stage(p("facts"), lambda: R.facts_from_tables(tables))
     outputs = RunOutputs(out_dir, spark)
     if not write_reports:
         return outputs
     facts = outputs.facts
-    _stage(spark, p("kpi"), lambda: R.kpi_csv_frame(facts), sinks.kpi_sink)
-    _stage(spark, p("raw"), lambda: R.raw_from_tables(tables), sinks.raw_table_sink)
-    _stage(spark, p("qa/counts"), lambda: Q.qa_counts(facts), sinks.write_json)
-    _stage(spark, p("qa/duplicates"), lambda: Q.qa_duplicates(facts), sinks.write_json)
-    _stage(spark, p("qa/sample"), lambda: Q.qa_sample(facts), sinks.write_json)
-    _stage(spark, p("qa/pages"), lambda: Q.qa_pages(staged.work), sinks.write_json)
-    _stage(spark, p("qa/tables"), lambda: Q.qa_tables(selected), sinks.write_json)
+    stage(p("kpi"), lambda: R.kpi_csv_frame(facts), sinks.kpi_sink)
+    stage(p("raw"), lambda: R.raw_from_tables(tables), sinks.raw_table_sink)
+    stage(p("qa/counts"), lambda: Q.qa_counts(facts), sinks.write_json)
+    stage(p("qa/duplicates"), lambda: Q.qa_duplicates(facts), sinks.write_json)
+    stage(p("qa/sample"), lambda: Q.qa_sample(facts), sinks.write_json)
+    stage(p("qa/pages"), lambda: Q.qa_pages(staged.work), sinks.write_json)
+    stage(p("qa/tables"), lambda: Q.qa_tables(selected), sinks.write_json)
     def issues() -> DataFrame:
         return R.backfill_issues(corpus, base_entries).unionByName(
             R.run_issues(corpus, staged.gated, staged.blocks, selected)
         )
 
-    _stage(spark, p("issues"), issues)
+    stage(p("issues"), issues)
     return outputs

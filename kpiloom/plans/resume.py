@@ -12,6 +12,7 @@ files in any output folder.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,23 +47,27 @@ def run_resumable(
     def p(name: str) -> str:
         return join_path(out_dir, name)
 
+    since = X.inputs_since(spark, corpus, out_dir)
+    stage = partial(X.write_stage, spark, since)
     plan = R.RunPlan(corpus)
-    X._stage(spark, p("entries"), lambda: plan.entries)
+    stage(p("entries"), lambda: plan.entries)
     staged = R.RunPlan(corpus)
     staged.__dict__["extended"] = (spark.read.parquet(p("entries")), None)
-    X._stage(spark, p("gated"), lambda: staged.gated)
+    stage(p("gated"), lambda: staged.gated)
     staged.__dict__["gated"] = spark.read.parquet(p("gated"))
-    X._stage(spark, p("work"), lambda: staged.work)
+    stage(p("work"), lambda: staged.work)
     staged.__dict__["work"] = spark.read.parquet(p("work"))
-    X._stage(spark, p("selected"), lambda: staged.selected)
+    stage(p("selected"), lambda: staged.selected)
     selected = spark.read.parquet(p("selected"))
-    bounds = wave_bounds(selected, waves)
+    # The limits are written before the first wave, so a later call goes on with the same ones.
+    stage(p("waves/limits"), lambda: spark.createDataFrame([(b,) for b in wave_bounds(selected, waves)], "entry_id long"))
+    bounds = sorted(r.entry_id for r in spark.read.parquet(p("waves/limits")).collect())
     edges = [None, *bounds, None]
     done_now = 0
     for k in range(len(edges) - 1):
         lo, hi = edges[k], edges[k + 1]
         record = p(f"waves/done/wave={k}")
-        if sinks.is_complete(spark, record):
+        if sinks.is_complete(spark, record, since):
             continue
         if max_waves is not None and done_now >= max_waves:
             return None
@@ -78,5 +83,5 @@ def run_resumable(
         LOG.info("wave %d of %d written", k + 1, len(edges) - 1)
         done_now += 1
     facts_dirs = [p(f"waves/facts/wave={k}") for k in range(len(edges) - 1)]
-    X._stage(spark, p("facts"), lambda: spark.read.parquet(*facts_dirs).select(*Q.FACT_COLUMNS))
+    stage(p("facts"), lambda: spark.read.parquet(*facts_dirs).select(*Q.FACT_COLUMNS))
     return X.run_kpi_extraction(spark, corpus, out_dir)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as T
@@ -24,6 +24,7 @@ from ..operators import manifest as MF
 from ..operators import measures as M
 from ..operators import quality as Q
 from ..operators import structure as S
+from ..session import durable
 from ..sources.tables import Corpus
 
 ENTRY_META = ["year", "pdf_path", "table_name", "pillar", "category", "notes"]
@@ -36,17 +37,20 @@ def extend_manifest(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     """Manifest lines followed by backfilled entries with new, increasing entry_id values.
 
     Returns ``(entries, added)``. New ids start above the largest existing id
-    and increase in the order (year, pdf_path, topic_idx): the added rows are
-    globally sorted (range partitioned) and numbered with
-    ``monotonically_increasing_id``, which increases along that order.
+    and follow each other in the order (year, pdf_path, topic_idx): the added
+    rows are sorted over range partitions, and each partition's numbers start
+    where the one before it ends, so ids don't depend on the partitions.
     """
     entries = MF.manifest_scan(corpus.manifest)
     added = D.manifest_backfill(entries, corpus.targets, corpus.files, corpus.page_texts, corpus.topics)
     top = entries.agg(F.max("entry_id")).first()[0]
     start = (top if top is not None else 0) + 1
-    numbered = added.orderBy("year", "pdf_path", "topic_idx").withColumn(
-        "entry_id", F.lit(start) + F.monotonically_increasing_id()
-    )
+    placed = durable(added.orderBy("year", "pdf_path", "topic_idx").select("*", F.monotonically_increasing_id().alias("_place")))
+    part = F.shiftright("_place", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = placed.withColumn("_part", part).join(sizes.select("_part", before.alias("_before")), "_part").withColumn(
+        "entry_id", F.lit(start) + F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)))
     new_entries = numbered.select("entry_id", *MF.MANIFEST_COLUMNS)
     return entries.unionByName(new_entries), added
 

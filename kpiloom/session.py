@@ -86,10 +86,10 @@ def join_path(parent: str, *parts: str) -> str:
     return out
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists in the store that Spark resolves it to."""
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When ``path`` was last written, in milliseconds, or None when it does not exist."""
     p, fs = _store(spark, path)
-    return bool(fs.exists(p))
+    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

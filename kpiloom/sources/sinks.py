@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import join_path, path_exists
+from ..session import join_path, modified_at
 
 COMMIT_V1 = {"mapreduce.fileoutputcommitter.algorithm.version": "1"}
 
@@ -41,9 +41,10 @@ def write_json(df: DataFrame, path: str) -> None:
     _writer(df).json(path)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Spark output (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, join_path(path, "_SUCCESS"))
+def is_complete(spark: SparkSession, path: str, since: int = 0) -> bool:
+    """True when ``path`` holds a Spark output committed at ``since`` (milliseconds) or later."""
+    at = modified_at(spark, join_path(path, "_SUCCESS"))
+    return at is not None and at >= since
 
 
 def kpi_sink(df: DataFrame, path: str) -> None:

@@ -13,11 +13,11 @@ bounds it, because a copy may arrive any time after its original.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arrays import explode_rows
+from ..functions.times import hour_of, lag_seconds
 from ..operators import discovery as D
 from ..operators import facts as FA
 from ..session import is_file, join_path
@@ -93,7 +93,7 @@ def run_failure_counts(spark: SparkSession, source: str, out_dir: str) -> DataFr
     """Failures per engine and hour with distinct documents, as failure records stream in."""
     like = spark.read.parquet(source)
     f = read_stream(spark, source, like).select(
-        "engine", F.date_trunc("hour", F.col("failed_at")).cast("timestamp_ntz").alias("hour"), "pdf_path")
+        "engine", hour_of("failed_at").alias("hour"), "pdf_path")
     per_doc = f.groupBy("engine", "hour", "pdf_path").agg(F.count(F.lit(1)).alias("n"))
     _finish(_snapshot(per_doc, out_dir))
     snap = spark.read.parquet(join_path(out_dir, "data"))
@@ -105,9 +105,9 @@ def run_grid_arrivals(spark: SparkSession, source: str, out_dir: str) -> DataFra
     """Grids, documents and late arrivals per engine and extraction day, re-deliveries counted once."""
     like = spark.read.parquet(source)
     g = read_stream(spark, source, like).dropDuplicates(["grid_id"])
-    lag = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("extracted_at").cast("timestamp"))
+    lag = lag_seconds("received_at", "extracted_at")
     per_doc = g.select("engine", F.to_date("extracted_at").alias("day"), "pdf_path",
-                       (lag > 24 * 3600 * 1_000_000).cast("long").alias("late")).groupBy(
+                       (lag > 24 * 3600).cast("long").alias("late")).groupBy(
         "engine", "day", "pdf_path").agg(F.count(F.lit(1)).alias("n"), F.sum("late").alias("n_late"))
     _finish(_snapshot(per_doc, out_dir))
     snap = spark.read.parquet(join_path(out_dir, "data"))

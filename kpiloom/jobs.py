@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import analytics as A
 from .operators import discovery as D
@@ -18,10 +19,12 @@ from .operators import facts as FA
 from .operators import manifest as MF
 from .operators import profiles as P
 from .operators import quality as Q
+from .operators import series as SE
 from .operators import structure as S
 from .plans import execute as X
 from .plans import resume as RS
 from .session import fresh_dir, join_path, modified_at, output_root
+from .sources.sinks import write_parquet
 from .sources.tables import TABLES, Corpus, table_path
 
 _RUNS: dict[tuple, X.RunOutputs] = {}
@@ -480,3 +483,20 @@ def page_topic_classifier(spark, root):
     c = corpus(spark, root)
     work = MF.page_work_list(MF.manifest_gate(MF.manifest_scan(c.manifest), c.files))
     return L.page_topic_classifier(c.page_texts, c.topics, work)
+
+
+def unit_conversion(spark, root):
+    """Numeric facts in base units. Those with conflicting units are also written apart, for review."""
+    converted = SE.unit_conversion(run_facts(spark, root))
+    write_parquet(converted.where(F.col("status") == "conflict"), fresh_dir(output_root(spark), "unit-conflicts"))
+    return converted
+
+
+def kpi_time_series(spark, root):
+    """Yearly series of every reporter's KPIs with restatements and changes."""
+    return SE.kpi_time_series(run_facts(spark, root))
+
+
+def peer_benchmark(spark, root):
+    """Reporters ranked against each other on every KPI and year."""
+    return SE.peer_benchmark(SE.kpi_time_series(run_facts(spark, root)))

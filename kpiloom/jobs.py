@@ -500,3 +500,9 @@ def kpi_time_series(spark, root):
 def peer_benchmark(spark, root):
     """Reporters ranked against each other on every KPI and year."""
     return SE.peer_benchmark(SE.kpi_time_series(run_facts(spark, root)))
+
+
+def unknown_page_proposals(spark, root):
+    """Pages to look at for manifest entries whose pages are unknown."""
+    c = corpus(spark, root)
+    return D.unknown_page_proposals(run_outputs(spark, root).read("gated"), c.topics, c.grids)

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..functions.arrays import explode_rows, where_computed
+from . import structure as S
 
 def topic_rows(topics: DataFrame) -> list:
     """The topic list in order. It is a definition written by people, so it does not grow with the corpus."""
@@ -211,3 +212,23 @@ def keyword_hit_stats(page_texts: DataFrame, topics: DataFrame, targets: DataFra
         F.coalesce("n_documents", F.lit(0)).cast("long").alias("n_documents"),
         F.coalesce("n_overview_pages", F.lit(0)).cast("long").alias("n_overview_pages"),
     )
+
+
+def unknown_page_proposals(gated: DataFrame, topics: DataFrame, grids: DataFrame) -> DataFrame:
+    """Report pages for entries whose pages are unknown, ranked by the row labels that hold a keyword of the entry's topic.
+
+    ``gated`` holds entries with their gate status. Only grids of documents with
+    such entries are parsed.
+    """
+    wanted = gated.where(F.col("status") == "pages_unknown").select("year", "pdf_path", "table_name").distinct()
+    words = topics.where(F.col("keywords").isNotNull()).groupBy("table_name").agg(
+        F.array_distinct(F.flatten(F.collect_list("keywords"))).alias("keywords"))
+    asked = wanted.select("pdf_path", "table_name").distinct().join(words, "table_name")
+    own = grids.join(asked.select("pdf_path").distinct(), "pdf_path", "left_semi")
+    labels = S.explode_pairs(S.parsed_grids(own), ["pdf_path", "page"]).select("pdf_path", "page", "label").distinct()
+    hits = labels.withColumn("low", F.lower("label")).join(asked, "pdf_path").where(
+        F.exists("keywords", lambda k: F.contains(F.col("low"), k)))
+    pages = hits.groupBy("pdf_path", "table_name", "page").agg(F.count(F.lit(1)).alias("n_labels"))
+    order = Window.partitionBy("year", "pdf_path", "table_name").orderBy(F.desc("n_labels"), "page")
+    return wanted.join(pages, ["pdf_path", "table_name"]).select(
+        "year", "pdf_path", "table_name", "page", "n_labels", F.row_number().over(order).cast("long").alias("rank"))

@@ -1,4 +1,5 @@
 from kpiloom.operators import series as SE
+from kpiloom.operators.discovery import unknown_page_proposals
 
 FACTS = ("pdf_path string, Year string, Table_Name string, Source_Page string, KPI string, Scope_Boundary string, Unit string, value_num double, "
          "entry_id long, block_idx int, table_idx int, row_idx int, col_idx int")
@@ -27,3 +28,14 @@ def test_peers_are_ranked_in_base_units(spark):
                            ("r/c/x", "2024", "Alone", "", "t", 1.0)])
     got = {r.reporter: (r.value, r.n_reporters, r["rank"], r.median_value) for r in SE.peer_benchmark(SE.kpi_time_series(facts)).collect()}
     assert got == {"r/a": (1500.0, 3, 2, 1500.0), "r/b": (2000.0, 3, 1, 1500.0), "r/c": (1500.0, 3, 2, 1500.0)}
+
+
+def test_pages_are_proposed_by_labels_of_the_topic(spark):
+    gated = spark.createDataFrame([("2024", "a", "Water", "pages_unknown"), ("2023", "a", "Water", "ready"), ("2024", "b", "None", "pages_unknown")],
+                                  "year string, pdf_path string, table_name string, status string")
+    topics = spark.createDataFrame([("Water", ["water", "withdraw"])], "table_name string, keywords array<string>")
+    tables = [(1, "a", 3, ["Water use", "Energy"]), (2, "a", 5, ["WATER use", "Withdrawals"]), (2, "a", 5, ["WATER use", "Withdrawals"]), (3, "a", 7, ["Energy", "Staff"])]
+    grids = spark.createDataFrame([(i, p, n, "lattice", 1, [["Metric", "2023", "2024"], *[[x, "1", "2"] for x in labels]]) for i, p, n, labels in tables],
+                                  "grid_id long, pdf_path string, page int, engine string, table_seq int, grid array<array<string>>")
+    got = [(r.year, r.page, r.n_labels, r["rank"]) for r in unknown_page_proposals(gated, topics, grids).orderBy("rank").collect()]
+    assert got == [("2024", 5, 2, 1), ("2024", 3, 1, 2)]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..functions.times import lag_seconds
-from . import measures as M
 from . import structure as S
 
 
@@ -196,8 +195,3 @@ def unclaimed_tables(grids: DataFrame, work: DataFrame) -> DataFrame:
     g = per_page.groupBy("pdf_path").agg(
         F.sum("n").alias("n_grids"), F.countDistinct("page").alias("n_pages"), F.countDistinct("engine").alias("n_engines"))
     return g.select("pdf_path", F.col("n_grids").cast("long"), F.col("n_pages").cast("long"), F.col("n_engines").cast("long"))
-
-
-def measured_pairs(grids: DataFrame) -> DataFrame:
-    return M.pair_facts(S.explode_pairs(S.parsed_grids(grids), ["grid_id"]))
-

@@ -1,23 +1,23 @@
 """Near-duplicate tables, table families, KPI label clusters and frequent labels.
 
-Candidate pairs come from banded MinHash signatures computed with built-in
-hash expressions (``BANDS`` bands of ``ROWS`` min-hashes each); each
-candidate is then verified with its exact Jaccard similarity, so no pair
-below the threshold is ever returned. Families and clusters are the connected
-components of the verified links.
+Items with equal token sets are grouped first, so copies cost nothing however
+many there are. Links between different sets come from a join on each set's
+rarest tokens that misses none, and every candidate is verified with its exact
+Jaccard similarity. Families and clusters are the connected components of the
+links between sets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import durable
 from . import structure as S
 from .graph import connected_components
 
-BANDS = 10
-ROWS = 3
+#: Slack for products of a threshold and a set size, so that rounding loses no pair.
+EPS = 1e-9
 
 
 def grid_tokens(grids: DataFrame, min_tokens: int = 5) -> DataFrame:
@@ -29,74 +29,80 @@ def grid_tokens(grids: DataFrame, min_tokens: int = 5) -> DataFrame:
     return t.where(F.size("tokens") >= min_tokens)
 
 
-def _seeded_hash(seed: int):
-    """One member of the MinHash family: token -> xxhash64(seed, token)."""
-    def h(x: Column) -> Column:
-        return F.xxhash64(F.lit(seed), x)
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, jaccard), a < b, of all pairs of different token sets with Jaccard similarity >= ``threshold``.
 
-    return h
-
-
-def _signature(tokens: Column) -> Column:
-    """Band keys of a token set: BANDS hashes of ROWS MinHash values each."""
-    mins = [F.array_min(F.transform(tokens, _seeded_hash(seed))) for seed in range(BANDS * ROWS)]
-    return F.array(*[F.xxhash64(F.lit(b), *mins[b * ROWS:(b + 1) * ROWS]) for b in range(BANDS)])
-
-
-def similar_pairs(items: DataFrame, key: str, threshold: float, extra_ok: Column | None = None) -> DataFrame:
-    """Verified pairs (a, b), a < b, of items whose token sets have Jaccard >= threshold.
-
-    ``items`` has ``key`` and ``tokens`` (distinct, non-empty). Candidates share
-    a band key; each distinct candidate pair is verified exactly.
+    ``sets`` has ``id`` and ``tokens`` (distinct, non-empty). Tokens are put in
+    order from the rarest to the most frequent. Two sets of that similarity
+    share at least ``threshold`` of the tokens of each, so they have a common one
+    among the first few of both, and only those few are joined. The place of the
+    first common token also bounds how many can follow it.
     """
-    sig = items.select(key, F.posexplode(_signature(F.col("tokens"))).alias("band", "bkey"))
-    a = sig.select(F.col(key).alias("a"), "band", "bkey")
-    b = sig.select(F.col(key).alias("b"), "band", "bkey")
-    cand = a.join(b, ["band", "bkey"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    ta = items.select(F.col(key).alias("a"), F.col("tokens").alias("ta"), *([c for c in items.columns if c.startswith("_")]))
-    tb = items.select(F.col(key).alias("b"), F.col("tokens").alias("tb"))
-    j = cand.join(ta, "a").join(tb, "b")
-    inter = F.size(F.array_intersect("ta", "tb"))
-    union = F.size("ta") + F.size("tb") - inter
-    out = j.select("a", "b", (inter / union).alias("jaccard"), *([c for c in j.columns if c.startswith("_")]))
-    return out.where(F.col("jaccard") >= threshold)
+    tokens = sets.select("id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    seen = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("seen"))
+    ordered = tokens.join(seen, "token").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("seen", "token"))).alias("order"))
+    few = F.col("n") - F.ceil(threshold * F.col("n") - EPS).cast("int") + 1
+    first = durable(ordered.select("id", "n", F.posexplode(F.slice("order", F.lit(1), few)).alias("at", "t")).select(
+        "id", F.col("t.token").alias("token"), "n", (F.col("n") - F.col("at")).alias("left")))
+    a, b = (first.select("token", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "left")]) for side in "ab")
+    need = threshold / (1 + threshold) * (F.col("a_n") + F.col("b_n")) - EPS
+    near = a.join(b, "token").where((F.col("a_id") < F.col("b_id")) & (F.least("a_left", "b_left") >= need)
+                                    & (F.least("a_n", "b_n") >= threshold * F.greatest("a_n", "b_n") - EPS))
+    found = near.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
+    both = found.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
+    shared = F.size(F.array_intersect("x", "y"))
+    return both.select("a", "b", "x", "y", shared.alias("shared")).select(
+        "a", "b", (F.col("shared") / (F.size("x") + F.size("y") - F.col("shared"))).alias("jaccard")).where(F.col("jaccard") >= threshold)
+
+
+def _located_sets(grids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Grids with the id of their token set, and the sets: the smallest grid_id, tokens, and first and last page."""
+    t = durable(grid_tokens(grids).withColumn("loc", F.struct("pdf_path", "page")))
+    sets = durable(t.groupBy("tokens").agg(F.min("grid_id").alias("id"), F.min("loc").alias("low"), F.max("loc").alias("high")))
+    return t.join(sets.select("tokens", "id"), "tokens").select("grid_id", "loc", "id"), sets
 
 
 def near_duplicate_tables(grids: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of grids on different pages with Jaccard similarity of their cell sets at least ``threshold``."""
-    t = grid_tokens(grids)
-    pairs = similar_pairs(t.select("grid_id", "tokens"), "grid_id", threshold)
-    loc = t.select("grid_id", F.struct("pdf_path", "page").alias("loc"))
-    j = pairs.join(loc.withColumnRenamed("grid_id", "a").withColumnRenamed("loc", "la"), "a").join(
-        loc.withColumnRenamed("grid_id", "b").withColumnRenamed("loc", "lb"), "b")
-    return j.where(F.col("la") != F.col("lb")).select(
-        F.col("a").alias("grid_a"), F.col("b").alias("grid_b"), F.col("jaccard").cast("double"))
+    members, sets = _located_sets(grids)
+    same = sets.where(F.col("low") != F.col("high")).select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(1.0).alias("jaccard"))
+    a, b = (members.select(F.col("id").alias(side), F.col("grid_id").alias(f"g{side}"), F.col("loc").alias(f"l{side}")) for side in "ab")
+    pairs = similar_sets(sets, threshold).unionByName(same).join(a, "a").join(b, "b")
+    return pairs.where((F.col("la") != F.col("lb")) & ((F.col("a") != F.col("b")) | (F.col("ga") < F.col("gb")))).select(
+        F.least("ga", "gb").alias("grid_a"), F.greatest("ga", "gb").alias("grid_b"), "jaccard")
 
 
 def table_family_components(grids: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Families of near-identical grids: smallest grid_id of the component and its size."""
-    pairs = near_duplicate_tables(grids, threshold).select(F.col("grid_a").alias("a"), F.col("grid_b").alias("b"))
-    cc = connected_components(pairs)
-    size = cc.groupBy("component").agg(F.count(F.lit(1)).alias("family_size"))
-    return cc.join(size, "component").select(
-        F.col("node").alias("grid_id"), F.col("component").alias("family"), F.col("family_size").cast("long"))
+    """Families of near-identical grids: smallest grid_id of the component and its size.
+
+    Grids on one page are not linked to each other. So a set of equal grids is
+    connected as soon as it has two pages, and so are two similar sets together.
+    """
+    members, sets = _located_sets(grids)
+    pages = sets.select("id", "low", "high")
+    links = similar_sets(sets, threshold).join(pages.withColumnsRenamed({"id": "a", "low": "a_low", "high": "a_high"}), "a").join(pages.withColumnRenamed("id", "b"), "b")
+    apart = links.where(F.least("a_low", "low") != F.greatest("a_high", "high")).select("a", "b")
+    copies = sets.where(F.col("low") != F.col("high")).select(F.col("id").alias("a"), F.col("id").alias("b"))
+    groups = connected_components(apart.unionByName(copies)).select(F.col("node").alias("id"), F.col("component").alias("family"))
+    found = durable(members.join(groups, "id").select("grid_id", "family"))
+    size = found.groupBy("family").agg(F.count(F.lit(1)).alias("family_size"))
+    return found.join(size, "family").select("grid_id", "family", "family_size")
 
 
 def kpi_label_clustering(facts: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Clusters of KPI names linked by Jaccard similarity of their lower-cased word sets."""
-    kpis = facts.select("KPI").distinct()
+    """Clusters of KPI names linked by Jaccard similarity of their lower-cased word sets.
+
+    A cluster is named by its smallest member in code-point order. Names without words or links are alone.
+    """
     words = F.array_distinct(F.filter(F.split(F.lower(F.col("KPI")), "[^\\p{L}\\p{N}]+"), lambda w: w != ""))
-    k = kpis.select("KPI", F.array_sort(words).alias("tokens"))
-    ids = k.where(F.size("tokens") > 0).select(F.col("KPI").alias("node"), "tokens")
-    pairs = similar_pairs(ids, "node", threshold)
-    cc = connected_components(pairs.select("a", "b"))
-    # Component labels are the smallest member, compared as strings (code-point order).
-    size = cc.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    linked = cc.join(size, "component").select(F.col("node").alias("KPI"), F.col("component").alias("cluster"),
-                                               F.col("n").alias("cluster_size"))
-    alone = kpis.join(linked.select("KPI"), "KPI", "left_anti").select(
-        "KPI", F.col("KPI").alias("cluster"), F.lit(1).cast("long").alias("cluster_size"))
-    return linked.select("KPI", "cluster", F.col("cluster_size").cast("long")).unionByName(alone)
+    names = durable(facts.select("KPI").distinct().select("KPI", F.array_sort(words).alias("tokens")))
+    sets = durable(names.where(F.size("tokens") > 0).groupBy("tokens").agg(F.min("KPI").alias("id")))
+    groups = connected_components(similar_sets(sets, threshold).select("a", "b")).withColumnRenamed("node", "id")
+    found = durable(names.join(sets, "tokens", "left").join(groups, "id", "left").select(
+        "KPI", F.coalesce("component", "id", "KPI").alias("cluster")))
+    size = found.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return found.join(size, "cluster").select("KPI", "cluster", "cluster_size")
 
 
 def frequent_labels(grids: DataFrame, share: float = 0.005) -> DataFrame:
@@ -111,4 +117,3 @@ def frequent_labels(grids: DataFrame, share: float = 0.005) -> DataFrame:
     counts = durable(rows.groupBy("label").agg(F.count(F.lit(1)).alias("est_count")))
     n = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.where(F.col("est_count") >= F.lit(share * n)).select("label", F.col("est_count").cast("long"))
-

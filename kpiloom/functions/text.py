@@ -83,14 +83,19 @@ def number_match(c: Column) -> Column:
     return F.regexp_substr(c, F.lit(NUMBER_TOKEN))
 
 
-def normalize_number(token: Column) -> Column:
-    """Resolve thousands and decimal separators of a number token into plain number text.
+def without_spaces(c: Column) -> Column:
+    return F.regexp_replace(c, WS, "")
+
+
+def normalize_number(x: Column) -> Column:
+    """Resolve thousands and decimal separators of a number without spaces into plain number text.
+
+    ``x`` is used many times, so give a column of its own rather than an expression.
 
     With both ',' and '.', whichever comes last is the decimal mark and the other
     kind is deleted. With commas only, a last group of one or two characters makes
     every comma a dot, otherwise commas are deleted. Dots alone stay as they are.
     """
-    x = F.regexp_replace(token, WS, "")
     has_c = x.contains(",")
     has_d = x.contains(".")
     last_sep = F.regexp_extract(x, r"([.,])[^.,]*$", 1)
@@ -99,7 +104,7 @@ def normalize_number(token: Column) -> Column:
     commas_to_dots = F.replace(x, F.lit(","), F.lit("."))
     tail_len = F.length(F.substring_index(x, ",", -1))
     return (
-        F.when(token.isNull(), F.lit(None).cast("string"))
+        F.when(x.isNull(), F.lit(None).cast("string"))
         .when(has_c & has_d & (last_sep == ","), F.replace(no_dots, F.lit(","), F.lit(".")))
         .when(has_c & has_d, no_commas)
         .when(has_c & tail_len.isin(1, 2), commas_to_dots)
@@ -119,8 +124,8 @@ def is_placeholder(c: Column) -> Column:
 
 
 def split_label_unit(text: Column) -> tuple[Column, Column]:
-    """(base, unit) of a label or header with a trailing bracketed unit; unit is null without one."""
-    m = text.rlike(LABEL_UNIT)
+    """(base, unit) of a cleaned label or header with a trailing bracketed unit; unit is null without one."""
+    m = text.endswith(")") & text.rlike(LABEL_UNIT)
     base = F.when(m, clean(F.regexp_extract(text, LABEL_UNIT, 1))).otherwise(text)
     unit = F.when(m, clean(F.regexp_extract(text, LABEL_UNIT, 2)))
     return base, unit

@@ -7,9 +7,10 @@ and engine) finds nothing there. The first engine with at least one usable
 table (one with a body after header recovery) supplies every table of the
 block, on every page of the block.
 
-The choice is made with one window keyed by (entry_id, block_idx). Page text
-is parsed only for the pages of blocks that no detector solved, which mirrors
-the short circuit of running later engines only when earlier ones fail.
+Every grid and page is parsed once: the parsed tables are frames of their own,
+which a run writes, and the choice reads only their narrow key columns. Page
+text is parsed only for the pages of blocks that no detector solved, which
+mirrors the short circuit of running later engines only when earlier ones fail.
 """
 
 from __future__ import annotations
@@ -18,16 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.arrays import where_computed
-from . import structure as S
 
-ENGINE_PRIORITY = {"lattice": 0, "stream": 1, "text": 2}
 GRID_ENGINES = ("lattice", "stream")
+CANDIDATE = ["entry_id", "block_idx", "block", "pdf_path", "page", "engine", "table_seq", "grid_id", "body_rows"]
 
 
-def usable_grids(parsed: DataFrame) -> DataFrame:
-    """Keys of parsed grids that have a body."""
+def usable_tables(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """Parsed tables that have a body: their keys, body_rows, headers, body and pairs."""
     return where_computed(parsed, F.col("body_rows") >= 1).select(
-        "grid_id", "pdf_path", "page", "engine", "table_seq", F.col("body_rows").cast("int").alias("body_rows")
+        *keys, F.col("body_rows").cast("int").alias("body_rows"), "headers", "body", "pairs"
     )
 
 
@@ -36,35 +36,28 @@ def failed_blocks(failures: DataFrame) -> DataFrame:
     return failures.select("pdf_path", F.col("pages").alias("block"), "engine").distinct()
 
 
-def grid_candidates(work: DataFrame, usable: DataFrame, failures: DataFrame) -> DataFrame:
+def grid_candidates(work: DataFrame, grid_tables: DataFrame, failures: DataFrame) -> DataFrame:
     """Usable detector grids on the pages of each block, minus blocks where that detector failed."""
     w = work.where(F.col("page").isNotNull()).select("entry_id", "block_idx", "block", "pdf_path", "page")
-    u = usable.where(F.col("engine").isin(*GRID_ENGINES))
+    u = grid_tables.where(F.col("engine").isin(*GRID_ENGINES)).select(
+        "grid_id", "pdf_path", "page", "engine", "table_seq", "body_rows")
     cand = w.join(u, ["pdf_path", "page"], "inner")
     cand = cand.join(failed_blocks(failures), ["pdf_path", "block", "engine"], "left_anti")
-    prio = F.when(F.col("engine") == "lattice", 0).otherwise(1)
-    return cand.withColumn("priority", prio)
+    return cand.select(*CANDIDATE, F.when(F.col("engine") == "lattice", 0).otherwise(1).alias("priority"))
 
 
-def text_candidates(work: DataFrame, solved: DataFrame, page_texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Usable page-text tables on the pages of blocks that no detector solved.
+def unsolved_work(work: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pages of the blocks for which no detector has a candidate."""
+    solved = candidates.select("entry_id", "block_idx").distinct()
+    return work.where(F.col("page").isNotNull()).join(solved, ["entry_id", "block_idx"], "left_anti")
 
-    Returns the candidate keys and the parsed text tables they refer to.
-    """
-    open_work = work.where(F.col("page").isNotNull()).join(solved, ["entry_id", "block_idx"], "left_anti")
-    wanted = open_work.select("pdf_path", "page").distinct()
-    pages = page_texts.join(wanted, ["pdf_path", "page"], "left_semi")
-    parsed = S.parsed_text_tables(pages)
-    usable = where_computed(parsed, F.col("body_rows") >= 1).select(
-        "pdf_path", "page", F.col("body_rows").cast("int").alias("body_rows")
-    )
-    cand = open_work.select("entry_id", "block_idx", "block", "pdf_path", "page").join(usable, ["pdf_path", "page"], "inner")
-    cand = cand.select(
-        "entry_id", "block_idx", "block", "pdf_path", "page",
-        F.lit("text").alias("engine"), F.lit(1).alias("table_seq"), F.lit(None).cast("long").alias("grid_id"),
-        "body_rows", F.lit(2).alias("priority"),
-    )
-    return cand, parsed
+
+def text_candidates(unsolved: DataFrame, text_tables: DataFrame) -> DataFrame:
+    """Usable page-text tables on the pages of unsolved blocks."""
+    usable = text_tables.select(
+        "pdf_path", "page", "body_rows", F.lit("text").alias("engine"), F.lit(1).alias("table_seq"), F.lit(None).cast("long").alias("grid_id"))
+    found = unsolved.select("entry_id", "block_idx", "block", "pdf_path", "page").join(usable, ["pdf_path", "page"], "inner")
+    return found.select(*CANDIDATE, F.lit(2).alias("priority"))
 
 
 def choose(candidates: DataFrame) -> DataFrame:
@@ -72,21 +65,4 @@ def choose(candidates: DataFrame) -> DataFrame:
     blk = Window.partitionBy("entry_id", "block_idx")
     ordered = blk.orderBy("page", "table_seq", "grid_id")
     best = candidates.withColumn("_best", F.min("priority").over(blk)).where(F.col("priority") == F.col("_best"))
-    return best.withColumn("table_idx", F.row_number().over(ordered).cast("int")).drop("_best")
-
-
-def extractor_cascade(work: DataFrame, parsed_grids: DataFrame, failures: DataFrame, page_texts: DataFrame):
-    """Selected tables per entry block, plus the parsed text tables they may refer to.
-
-    Returns ``(selected, text_parsed)``; ``selected`` has entry_id, block_idx,
-    table_idx, pdf_path, page, engine, grid_id, body_rows and block.
-    """
-    gc = grid_candidates(work, usable_grids(parsed_grids), failures).select(
-        "entry_id", "block_idx", "block", "pdf_path", "page", "engine", "table_seq", "grid_id", "body_rows", "priority"
-    )
-    solved = gc.select("entry_id", "block_idx").distinct()
-    tc, text_parsed = text_candidates(work, solved, page_texts)
-    selected = choose(gc.unionByName(tc))
-    return selected.select(
-        "entry_id", "block_idx", "table_idx", "pdf_path", "page", "engine", "grid_id", "body_rows", "block", "table_seq"
-    ), text_parsed
+    return best.withColumn("table_idx", F.row_number().over(ordered).cast("int")).drop("_best", "priority")

@@ -14,31 +14,32 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 
 
-def measure_columns(text: Column) -> dict[str, Column]:
-    """number_text, value_num, unit and note of a cleaned value cell.
+def with_number(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add the first number token of a cleaned cell (``_token``) with its normalised text and value.
+
+    Each step is a projection of its own: later expressions use its result
+    several times and would otherwise compute it again each time.
+    """
+    return df.withColumn("_token", T.number_match(F.col(text))).withColumn("_plain", T.without_spaces(F.col("_token"))).withColumn(
+        "number_text", T.normalize_number(F.col("_plain"))).withColumn("value_num", T.number_value(F.col("number_text"))).drop("_plain")
+
+
+def with_measure(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add number_text, value_num, cell_unit and note of a cleaned value cell.
 
     Placeholders and cells without a digit give only a note. Otherwise the
     first number token is normalised; the rest of the cell, with every copy of
     the token removed and outer spaces, ';' and ',' stripped, is the note when
     it is exactly 'market-based' or 'location-based' and the unit otherwise.
+    A cell has a token whenever it has a digit, and no placeholder has one.
     """
-    blank = text.isNull() | (text == "")
-    note_only = T.is_placeholder(text) | ~T.has_ascii_digit(text)
-    token = T.number_match(text)
-    number_text = T.normalize_number(token)
-    residual = F.regexp_replace(F.replace(text, token, F.lit("")), r"^[ ;,]+|[ ;,]+$", "")
-    is_scope_note = residual.isin("market-based", "location-based")
-    null = F.lit(None).cast("string")
-    measured = ~blank & ~note_only
-    return {
-        "number_text": F.when(measured, number_text),
-        "value_num": F.when(measured, T.number_value(number_text)),
-        "unit": F.when(measured & ~is_scope_note & (residual != ""), residual).otherwise(null),
-        "note": F.when(blank, null)
-        .when(note_only, text)
-        .when(is_scope_note, residual)
-        .otherwise(null),
-    }
+    rest = F.regexp_replace(F.replace(F.col(text), F.col("_token"), F.lit("")), r"^[ ;,]+|[ ;,]+$", "")
+    d = with_number(df, text).withColumn("_rest", rest)
+    is_scope_note = F.col("_rest").isin("market-based", "location-based")
+    return d.withColumns({
+        "cell_unit": F.when(~is_scope_note & (F.col("_rest") != ""), F.col("_rest")),
+        "note": F.when(F.col("_token").isNull() & (F.col(text) != ""), F.col(text)).when(is_scope_note, F.col("_rest")),
+    }).drop("_token", "_rest")
 
 
 def label_unit_table(texts: DataFrame, text_col: str = "text") -> DataFrame:
@@ -49,19 +50,12 @@ def label_unit_table(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
 def number_table(texts: DataFrame) -> DataFrame:
     """(text, number_text, value_num) for distinct value texts."""
-    num_only_text = T.normalize_number(T.number_match(F.col("text")))
-    return texts.select(
-        "text",
-        F.when(T.has_ascii_digit(F.col("text")), num_only_text).alias("number_text"),
-        F.when(T.has_ascii_digit(F.col("text")), T.number_value(num_only_text)).alias("value_num"),
-    )
+    return with_number(texts).select("text", "number_text", "value_num")
 
 
 def measure_table(texts: DataFrame) -> DataFrame:
     """(text, number_text, value_num, unit, note) for distinct value texts."""
-    c = measure_columns(F.col("text"))
-    return texts.select("text", c["number_text"].alias("number_text"), c["value_num"].alias("value_num"),
-                        c["unit"].alias("unit"), c["note"].alias("note"))
+    return with_measure(texts).select("text", "number_text", "value_num", F.col("cell_unit").alias("unit"), "note")
 
 
 def pair_facts(pairs: DataFrame) -> DataFrame:
@@ -74,17 +68,12 @@ def pair_facts(pairs: DataFrame) -> DataFrame:
     """
     lbase, lunit = T.split_label_unit(F.col("label"))
     hbase, hunit = T.split_label_unit(F.col("header"))
-    m = measure_columns(F.col("text"))
-    step = pairs.select(
+    step = with_measure(pairs).select(
         "*",
         lbase.alias("KPI"),
         lunit.alias("label_unit"),
         hbase.alias("header_base"),
         hunit.alias("header_unit"),
-        m["number_text"].alias("number_text"),
-        m["value_num"].alias("value_num"),
-        m["unit"].alias("cell_unit"),
-        m["note"].alias("note"),
     )
     return step.select(
         "*",

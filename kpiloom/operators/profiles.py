@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..functions.times import lag_seconds
+from . import measures as M
 from . import structure as S
 
 
@@ -142,8 +143,8 @@ def number_format_profile(grids: DataFrame) -> DataFrame:
     """Per document and number style: value cells and how many of them read as numbers."""
     parsed = S.parsed_grids(grids)
     pairs = S.explode_pairs(parsed.withColumnRenamed("pdf_path", "doc"), ["grid_id", "doc"])
-    tok = T.number_match(F.col("text"))
-    m = T.strip_ws(tok)
+    tok = F.col("_token")
+    m = F.col("_mark")
     style = (
         F.when(tok.isNull(), F.lit("none"))
         .when(m.contains(",") & m.contains("."), F.lit("both"))
@@ -152,8 +153,8 @@ def number_format_profile(grids: DataFrame) -> DataFrame:
         .when(m.rlike(T.WS), F.lit("spaced"))
         .otherwise(F.lit("plain"))
     )
-    num = T.number_value(T.normalize_number(tok))
-    cells = pairs.select(F.col("doc").alias("pdf_path"), style.alias("style"), num.isNotNull().cast("long").alias("ok"))
+    read = M.with_number(pairs).withColumn("_mark", T.strip_ws(tok))
+    cells = read.select(F.col("doc").alias("pdf_path"), style.alias("style"), F.col("value_num").isNotNull().cast("long").alias("ok"))
     return cells.groupBy("pdf_path", "style").agg(F.count(F.lit(1)).alias("n_cells"), F.sum("ok").alias("n_numeric"))
 
 

@@ -6,6 +6,7 @@ Stages, each a table under ``out_dir``:
 ``manifest``  the extended manifest as CSV, saved when an overview was scanned
 ``gated``     every entry with its gate status
 ``work``      one row per ready entry, block and page
+``grid_tables``, ``text_tables``  parsed tables of requested pages
 ``selected``  the tables the cascade chose, one row per entry block and table
 ``tables``    selected tables with their parsed structure
 ``facts``     the fact table with lineage (Parquet)
@@ -23,7 +24,7 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ..operators import discovery as D
 from ..operators import manifest as MF
 from ..operators import quality as Q
-from ..session import join_path, modified_at
+from ..session import join_path, modified_at, spread
 from ..sources import sinks
-from ..sources.tables import Corpus
+from ..sources.tables import ATTRIBUTES, Corpus
 from . import run as R
 
 
@@ -70,18 +71,20 @@ LOG = logging.getLogger("kpiloom.run")
 def inputs_since(spark: SparkSession, corpus: Corpus, out_dir: str) -> int:
     """When the present contents of the inputs were first run into ``out_dir``, in milliseconds.
 
-    The contents are known by each table's rows and the sum of their hashes,
-    which are kept beside the outputs. Outputs older than this moment come from
+    The contents are known by the number of each table's rows and a sum of hashes
+    (see ``Corpus.contents``), which are kept beside the outputs. Outputs older than this moment come from
     other inputs and are written again.
     """
-    marks = []
-    for name, table in vars(corpus).items():
-        n, total = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
-        marks.append((name, n, str(total)))
+    def mark(name: str) -> DataFrame:
+        rows = corpus.contents(name)
+        total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+        return rows.agg(F.lit(name).alias("input"), F.count(F.lit(1)).alias("n_rows"), F.coalesce(total, F.lit("")).alias("total"))
+
+    marks = reduce(DataFrame.unionByName, map(mark, ATTRIBUTES))
     path = join_path(out_dir, "inputs")
-    if sinks.is_complete(spark, path) and sorted(map(tuple, spark.read.parquet(path).collect())) == sorted(marks):
+    if sinks.is_complete(spark, path) and sorted(spark.read.parquet(path).collect()) == sorted(marks.collect()):
         return modified_at(spark, join_path(path, "_SUCCESS"))
-    sinks.write_parquet(spark.createDataFrame(marks, "input string, n_rows long, total string").coalesce(1), path)
+    sinks.write_parquet(marks.coalesce(1), path)
     return modified_at(spark, join_path(path, "_SUCCESS"))
 
 
@@ -95,6 +98,16 @@ def write_stage(spark: SparkSession, since: int, path: str, build, writer=sinks.
     LOG.info("stage %s written in %.2fs", path, time.time() - t0)
 
 
+def stage_reader(spark: SparkSession, stage, out_dir: str):
+    """How a plan's frames become stages under ``out_dir``, see ``RunPlan.write_stages``."""
+    def write(name: str, build) -> DataFrame:
+        path = join_path(out_dir, name)
+        stage(path, build)
+        return spark.read.parquet(path)
+
+    return write
+
+
 def run_kpi_extraction(spark: SparkSession, corpus: Corpus, out_dir: str, write_reports: bool = True) -> RunOutputs:
     """Run the whole extraction and write its outputs under ``out_dir``."""
     def p(name: str) -> str:
@@ -110,16 +123,12 @@ def run_kpi_extraction(spark: SparkSession, corpus: Corpus, out_dir: str, write_
         stage(p("manifest"), lambda: entries.orderBy("entry_id"), sinks.manifest_sink)
 
     staged = R.RunPlan(corpus)
-    staged.__dict__["extended"] = (entries, plan.added)
-    stage(p("gated"), lambda: staged.gated)
-    staged.__dict__["gated"] = spark.read.parquet(p("gated"))
-    stage(p("work"), lambda: staged.work)
-    staged.__dict__["work"] = spark.read.parquet(p("work"))
-    stage(p("selected"), lambda: staged.selected)
-    selected = spark.read.parquet(p("selected"))
+    staged.__dict__["extended"] = (entries, None)
+    staged.write_stages(stage_reader(spark, stage, out_dir))
+    selected = staged.selected
     stage(p("tables"), lambda: staged.selected_tables(selected))
     tables = spark.read.parquet(p("tables"))
-    stage(p("facts"), lambda: R.facts_from_tables(tables))
+    stage(p("facts"), lambda: R.facts_from_tables(spread(tables)))
     outputs = RunOutputs(out_dir, spark)
     if not write_reports:
         return outputs

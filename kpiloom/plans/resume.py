@@ -53,12 +53,8 @@ def run_resumable(
     stage(p("entries"), lambda: plan.entries)
     staged = R.RunPlan(corpus)
     staged.__dict__["extended"] = (spark.read.parquet(p("entries")), None)
-    stage(p("gated"), lambda: staged.gated)
-    staged.__dict__["gated"] = spark.read.parquet(p("gated"))
-    stage(p("work"), lambda: staged.work)
-    staged.__dict__["work"] = spark.read.parquet(p("work"))
-    stage(p("selected"), lambda: staged.selected)
-    selected = spark.read.parquet(p("selected"))
+    staged.write_stages(X.stage_reader(spark, stage, out_dir))
+    selected = staged.selected
     # The limits are written before the first wave, so a later call goes on with the same ones.
     stage(p("waves/limits"), lambda: spark.createDataFrame([(b,) for b in wave_bounds(selected, waves)], "entry_id long"))
     bounds = sorted(r.entry_id for r in spark.read.parquet(p("waves/limits")).collect())

@@ -32,6 +32,10 @@ ISSUE_COLUMNS = ["code", "year", "pdf_path", "table_name", "entry_id", "block_id
 KPI_CSV_COLUMNS = ["Year", "Pillar", "Category", "KPI", "Unit", "Value", "Scope_Boundary", "Notes", "Source_Page",
                    "Table_Name"]
 
+#: Frames of a run that are written before the facts. Grids and pages are parsed in the writing of theirs only.
+PARSING = ("grid_tables", "text_tables", "selected")
+STAGES = ("gated", "work", *PARSING)
+
 
 def extend_manifest(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     """Manifest lines followed by backfilled entries with new, increasing entry_id values.
@@ -87,32 +91,51 @@ class RunPlan:
         return self.work.select("entry_id", "block_idx", "block", *ENTRY_META).distinct()
 
     @cached_property
-    def parsed_grids(self) -> DataFrame:
-        """Distinct grids on requested pages, parsed. Grids elsewhere are never read past the scan."""
+    def grid_tables(self) -> DataFrame:
+        """Usable tables among the distinct grids on requested pages. Grids elsewhere are never read past the scan."""
         pages = self.work.where(F.col("page").isNotNull()).select("pdf_path", "page").distinct()
         grids = self.corpus.grids.join(pages, ["pdf_path", "page"], "left_semi")
-        return S.parsed_grids(grids)
+        return C.usable_tables(S.parsed_grids(grids), ["grid_id", "pdf_path", "page", "engine", "table_seq"])
 
-    @cached_property
-    def cascade(self) -> tuple[DataFrame, DataFrame]:
-        return C.extractor_cascade(self.work, self.parsed_grids, self.corpus.failures, self.corpus.page_texts)
+    @property
+    def grid_candidates(self) -> DataFrame:
+        return C.grid_candidates(self.work, self.grid_tables, self.corpus.failures)
 
     @property
+    def unsolved(self) -> DataFrame:
+        return C.unsolved_work(self.work, self.grid_candidates)
+
+    @cached_property
+    def text_tables(self) -> DataFrame:
+        """Usable page-text tables on the pages of blocks that no detector solved."""
+        wanted = self.unsolved.select("pdf_path", "page").distinct()
+        pages = self.corpus.page_texts.join(wanted, ["pdf_path", "page"], "left_semi")
+        return C.usable_tables(S.parsed_text_tables(pages), ["pdf_path", "page"])
+
+    @cached_property
     def selected(self) -> DataFrame:
         """Selected tables with their entry metadata."""
-        sel = self.cascade[0]
+        chosen = C.choose(self.grid_candidates.unionByName(C.text_candidates(self.unsolved, self.text_tables)))
         meta = self.blocks.drop("block", "pdf_path")
-        return sel.join(meta, ["entry_id", "block_idx"], "inner")
+        return chosen.join(meta, ["entry_id", "block_idx"], "inner")
 
     def selected_tables(self, selected: DataFrame) -> DataFrame:
         """Selected tables joined to their parsed structure (headers, body and pairs)."""
         cols = ["headers", "body", "pairs"]
         grid_sel = selected.where(F.col("engine") != "text")
-        g = grid_sel.join(self.parsed_grids.select("grid_id", *cols), "grid_id", "inner")
+        g = grid_sel.join(self.grid_tables.select("grid_id", *cols), "grid_id", "inner")
         text_sel = selected.where(F.col("engine") == "text")
-        t = text_sel.join(self.cascade[1].select("pdf_path", "page", *cols), ["pdf_path", "page"], "inner")
+        t = text_sel.join(self.text_tables.select("pdf_path", "page", *cols), ["pdf_path", "page"], "inner")
         return g.unionByName(t)
 
+    def write_stages(self, write, names: tuple[str, ...] = STAGES) -> None:
+        """Replace lazy frames, each built on those before it, by their written copies.
+
+        ``write(name, build)`` writes the frame that ``build`` returns and gives the copy.
+        """
+        for name in names:
+            self.__dict__[name] = write(name, lambda: getattr(self, name))
+
 
 def facts_from_tables(tables: DataFrame) -> DataFrame:
     """Facts of selected tables: one row per unpivoted pair with entry metadata and lineage."""

@@ -64,6 +64,15 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` in at least as many partitions as there are cores.
+
+    Small written tables are read in a few parts only, which leaves most cores idle where each row is costly.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for job outputs: ``spark.kpiloom.output.dir`` if set, else under the checkpoint folder."""
     conf = spark.conf.get(OUTPUT_CONF, None)

@@ -6,7 +6,9 @@ whose covariance has the smallest determinant: starting from medians, the
 closest part of the documents is taken, estimates are made from it, and the
 closest part by these estimates is taken again. Documents far from the centre by
 Mahalanobis distance are rejected. Junk therefore neither moves the centre nor
-widens the spread by which it is judged.
+widens the spread by which it is judged. A source with few documents in a language
+is judged by the estimates of the whole language, and a language with few
+documents by those of all documents.
 
 Everything is DataFrame expressions. Texts are read once; the rounds work on a
 few numbers for each document, summed by group before they are shuffled.
@@ -23,7 +25,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 #: Statistics and the smallest standard deviation that each is judged by.
 FEATURES = {"size": 0.5, "word_length": 0.5, "symbols": 0.03, "repeated_lines": 0.05, "repeated_words": 0.08}
-#: Part of a group taken as its core, rounds of estimates, and documents that a group needs to be judged.
+#: Part of a group taken as its core, rounds of estimates, and documents that a group needs for estimates of its own.
 CORE, ROUNDS, LEAST_DOCS = 0.75, 4, 20
 #: Median and 99.99 % point of the chi-square distribution with five degrees of freedom.
 CHI_MEDIAN, CHI_FAR = 4.351, 25.745
@@ -66,11 +68,11 @@ def _features(stats: DataFrame) -> DataFrame:
 
 
 def _estimates(rows: DataFrame, names: list[str], floors: list[float]) -> DataFrame:
-    """Centre (m0, m1, ...) and Cholesky factor (l00, l10, ...) of each group's covariance."""
+    """Centre (m0, m1, ...) and Cholesky factor (l00, l10, ...) of each pool's covariance."""
     n = len(names)
     pairs = [(i, j) for i in range(n) for j in range(i + 1)]
-    g = rows.groupBy("lang", "source").agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(names)],
-                                           *[F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in pairs])
+    g = rows.groupBy("pool").agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(names)],
+                                 *[F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in pairs])
     for i, j in pairs:
         rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
         g = g.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floors[i] ** 2) if i == j else rest / F.col(f"l{j}{j}"))
@@ -86,37 +88,48 @@ def _distance(names: list[str]) -> list[tuple[str, Column]]:
     return [*steps, ("z", sum((F.col(f"z{i}") ** 2 for i in range(len(names))), F.lit(0.0)))]
 
 
-def _same_group(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``a`` with the columns of the group table ``b``; null is a language and a source like others."""
-    b = b.withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    return a.join(b, a.lang.eqNullSafe(b["_lang"]) & a.source.eqNullSafe(b["_source"]), "left").drop("_lang", "_source")
+def _pools() -> list[Column]:
+    """The groups that a document belongs to: its language and source, its language, and all documents. Null is a value like others."""
+    none = F.lit(None).cast("string")
+    return [F.struct(F.lit(i).alias("width"), lang.cast("string").alias("lang"), source.cast("string").alias("source"))
+            for i, (lang, source) in enumerate([(F.col("lang"), F.col("source")), (F.col("lang"), none), (none, none)])]
+
+
+def _narrowest(rows: DataFrame, pools: DataFrame) -> DataFrame:
+    """``rows`` with the columns of the narrowest of their groups that is in ``pools``, which has the group of all documents."""
+    own, language, everything = _pools()
+    for name, pool in (("_own", own), ("_language", language)):
+        rows = rows.withColumn("_key", pool).join(pools.select(F.col("pool").alias(name)), F.col("_key") == F.col(name), "left").drop("_key")
+    return rows.withColumn("pool", F.coalesce("_own", "_language", everything)).drop("_own", "_language").join(pools, "pool", "left")
 
 
 def judge_by_group(stats: DataFrame, features: dict[str, float] = FEATURES, far: float = CHI_FAR) -> DataFrame:
     """``stats`` (see ``text_statistics``) with ``distance`` and ``outlier``.
 
     The squared distance is scaled so that a group's median has its expected
-    value. Documents without words, and groups of fewer than LEAST_DOCS documents
-    with words, get no distance and are no outliers.
+    value. Every document with words is judged: by its language and source if they
+    have LEAST_DOCS documents with words, else by its language if that has as many,
+    else by all documents. Documents without words get no distance and are no outliers.
     """
     names, floors = list(features), list(features.values())
     rows = durable(_features(stats))
-    known = rows.where(F.col("n_words") > 0)
-    middle = known.groupBy("lang", "source").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(names)])
+    known = rows.where(F.col("n_words") > 0).select(F.explode(F.array(*_pools())).alias("pool"), *names)
+    middle = known.groupBy("pool").agg(F.count(F.lit(1)).alias("n_docs"), *[F.percentile_approx(x, 0.5, 1000).alias(f"m{i}") for i, x in enumerate(names)])
+    middle = durable(middle.where((F.col("n_docs") >= LEAST_DOCS) | (F.col("pool.width") == 2)))
     start = sum((((F.col(x) - F.col(f"m{i}")) / floors[i]) ** 2 for i, x in enumerate(names)), F.lit(0.0))
-    near = _same_group(known, middle).withColumn("z", start)
+    near = known.join(middle, "pool").withColumn("z", start)
     for _ in range(ROUNDS):
-        edge = near.groupBy("lang", "source").agg(F.percentile_approx("z", CORE, 1000).alias("edge"))
-        core = _same_group(near.select("lang", "source", "z", *names), edge).where(F.col("z") <= F.col("edge"))
+        # Written first, so that the join knows how small it is and needs no deal of all documents by pool.
+        edge = durable(near.groupBy("pool").agg(F.percentile_approx("z", CORE, 1000).alias("edge")))
+        core = near.select("pool", "z", *names).join(edge, "pool").where(F.col("z") <= F.col("edge"))
         estimates = durable(_estimates(core, names, floors))
-        near = _same_group(known, estimates)
+        near = known.join(estimates, "pool")
         for name, step in _distance(names):
             near = near.withColumn(name, step)
-    scale = near.groupBy("lang", "source").agg(F.percentile_approx("z", 0.5, 1000).alias("half"), F.count(F.lit(1)).alias("n_docs"))
-    judged = _same_group(_same_group(rows, estimates), scale)
+    scale = near.groupBy("pool").agg(F.percentile_approx("z", 0.5, 1000).alias("half"))
+    judged = _narrowest(rows, durable(estimates.join(scale, "pool")))
     for name, step in _distance(names):
         judged = judged.withColumn(name, step)
-    known_group = (F.col("n_words") > 0) & (F.col("n_docs") >= LEAST_DOCS)
-    distance = F.when(known_group, F.col("z") * F.least(F.lit(1.0), CHI_MEDIAN / F.greatest(F.col("half"), F.lit(1e-9))))
+    distance = F.when(F.col("n_words") > 0, F.col("z") * F.least(F.lit(1.0), CHI_MEDIAN / F.greatest(F.col("half"), F.lit(1e-9))))
     return judged.withColumn("distance", distance).select(
         *stats.columns, "distance", F.coalesce(F.col("distance") > far, F.lit(False)).alias("outlier"))

@@ -75,6 +75,17 @@ def test_junk_is_an_outlier_even_in_numbers(spark):
     assert far >= set(range(150, 180)) and len(far) <= 33
 
 
+def test_junk_of_small_sources_is_an_outlier(spark):
+    rng = random.Random(2)
+    texts = [_text(rng, rng.randint(100, 400)) for _ in range(150)]
+    junk = " ".join(w + "###" for w in _text(rng, 100).split())
+    rows = [(i, t, "en" if i < 140 else None, f"site{i // 3}") for i, t in enumerate(texts)] + [(200, junk, "en", "site1"), (201, junk, "de", "new"), (202, " ", "en", "a")]
+    judged = outliers.judge_by_group(outliers.text_statistics(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")))
+    got = {r.doc_id: r for r in judged.collect()}
+    assert len(got) == len(rows) and [i for i, r in got.items() if r.distance is None] == [202]
+    assert {200, 201} <= {i for i, r in got.items() if r.outlier} and sum(r.outlier for r in got.values()) <= 5
+
+
 def test_shards_are_even_and_numbered_without_gaps(docs, spark, out_dir):
     load = sharding.slot_bytes(docs, 64)
     first = sharding.first_map(load, 4, 64)

@@ -106,8 +106,10 @@ def _narrowest(rows: DataFrame, pools: DataFrame) -> DataFrame:
 def judge_by_group(stats: DataFrame, features: dict[str, float] = FEATURES, far: float = CHI_FAR) -> DataFrame:
     """``stats`` (see ``text_statistics``) with ``distance`` and ``outlier``.
 
-    The squared distance is scaled so that a group's median has its expected
-    value. Every document with words is judged: by its language and source if they
+    Where a group's median squared distance is above its expected value, all its
+    distances are scaled down to that value. They are never scaled up: in uniform
+    groups the smallest standard deviations are wider than the real spread, and
+    small differences there are no reason to reject a text. Every document with words is judged: by its language and source if they
     have LEAST_DOCS documents with words, else by its language if that has as many,
     else by all documents. Documents without words get no distance and are no outliers.
     """

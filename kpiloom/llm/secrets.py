@@ -28,9 +28,12 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Words that make the string after them sensitive.
 CONTEXT = re.compile(r"(?i)pass(?:word|wd|phrase|code)|pwd|secret|token|api.?key|auth|bearer|credential|private.?key|access.?key|signature")
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "key", "auth", "bearer", "credential", "signature")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,200}(?![A-Za-z0-9+/_=-])")
-#: Characters between a sensitive word and its secret, characters of code taken as context, and new bytes for each character.
-REACH, AROUND, NOVELTY = 40, 200, 0.6
+#: A whole run of such characters; "=" only pads its end, as it also joins names to values.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++=*+")
+#: Characters between a sensitive word and its secret, and the fewest that a secret has.
+REACH, LEAST = 40, 12
+#: Characters of code taken as context, most characters measured at once, and new bytes for each character.
+AROUND, PIECE, NOVELTY = 200, 200, 0.6
 IDENTIFIERS = """
 import os, sys, json, requests; from config import settings; const express = require('express'); public static void main(String[] args)
 def get_password(self, username): return self.password; if (token == null) throw new IllegalArgumentException("token is required");
@@ -74,21 +77,26 @@ class NoveltyScan:
         with_it, without = (self.size(t.encode("utf-8", "replace")) for t in (left + text[start:end] + right, left + right))
         return len(with_it) - len(without)
 
+    def is_novel(self, text: str, start: int, end: int) -> bool:
+        """Whether the string, or one of the even pieces that a long one is measured in, adds many bytes."""
+        n = -(-(end - start) // PIECE)
+        cuts = [start + (end - start) * i // n for i in range(n + 1)]
+        return any(self.new_bytes(text, a, b) >= self.novelty * (b - a) for a, b in zip(cuts, cuts[1:]))
+
     def find(self, text: str, known: list[Span]) -> list[Span]:
         """Novel strings that overlap none of ``known``."""
         low, out, done = text.lower(), [], 0
         if not any(w in low for w in CONTEXT_WORDS):
             return out
         for word in CONTEXT.finditer(text):
-            for m in CANDIDATE.finditer(text, max(done, word.end()), word.end() + REACH + 201):
-                if m.start() > word.end() + REACH:
-                    break
+            for begun in CANDIDATE.finditer(text, max(done, word.end()), word.end() + REACH + 1):
+                m = CANDIDATE.match(text, begun.start())
                 done = m.end()
-                if not re.search(r"[0-9]", m[0]) or not re.search(r"[A-Za-z]", m[0]):
+                if len(m[0]) < LEAST or not re.search(r"[0-9]", m[0]) or not re.search(r"[A-Za-z]", m[0]):
                     continue
                 if any(s.start < m.end() and m.start() < s.end for s in known):
                     continue
-                if self.new_bytes(text, *m.span()) >= self.novelty * len(m[0]):
+                if self.is_novel(text, *m.span()):
                     out.append(Span(*m.span(), "novel"))
         return out
 

@@ -2,7 +2,8 @@
 
 A page is read into a light element tree that forgives missing and misplaced
 tags. Elements that say what they are (menus, footers, forms, adverts, notices,
-reader comments and the like) are left out first. Each remaining element gets a
+reader comments and the like) are left out first, unless they are wrapped around
+the article or most of the text. Each remaining element gets a
 density: its characters for each tag, lowered as more of them are in links. The
 element whose children's densities have the largest sum holds the article's
 core. Its path up to the body gives a threshold, and every subtree that reaches
@@ -53,28 +54,27 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 class Node:
     """An element with its parts in page order: texts and further elements."""
 
-    __slots__ = ("tag", "parts", "up", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parts", "up", "chars", "tags", "link_chars", "link_tags", "density", "total", "marked")
 
     def __init__(self, tag: str, up: Node | None):
-        self.tag, self.up, self.parts = tag, up, []
+        self.tag, self.up, self.parts, self.marked = tag, up, [], frozenset()
 
 
-def _is_furniture(tag: str, attributes: str, inside: Node) -> bool:
-    if tag in OUTSIDE:
-        return True
+def _marks(tag: str, attributes: str, inside: Node) -> frozenset[str]:
+    """The words in an element's tag, class, id and role that say that it is furniture."""
     if tag in ("html", "body", "main", "article"):
-        return False
+        return frozenset()
     in_article = False
     while inside is not None and not in_article:
         in_article, inside = inside.tag in ("article", "main"), inside.up
     if tag == "header":
-        return not in_article
+        return frozenset() if in_article else frozenset({"header"})
     marks = {p.lower() for m in MARK.finditer(attributes) for p in PART.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
-    return bool(marks & FURNITURE) or not in_article and bool(marks & {"header", "masthead"})
+    return frozenset(marks & (FURNITURE if in_article else FURNITURE | {"header", "masthead"}))
 
 
 def parse(html: str) -> Node:
-    """The element tree of a page without the elements that mark themselves as furniture."""
+    """The element tree of a page without elements that are never text; those marked as furniture are still in it."""
     root = here = Node("html", None)
     at, skipped = 0, []  # skipped: open elements inside furniture
     for m in iter(lambda: TOKEN.search(html, at), None):
@@ -114,11 +114,12 @@ def parse(html: str) -> Node:
                 node = node.up
             if node.tag in ends and node.up is not None:
                 here = node.up
-        if _is_furniture(tag, m[3], here):
+        if tag in OUTSIDE:
             if not closed:
                 skipped.append(tag)
             continue
         node = Node(tag, here)
+        node.marked = _marks(tag, m[3], here)
         here.parts.append(node)
         if not closed:
             here = node
@@ -136,6 +137,54 @@ def _in_order(root: Node) -> list[Node]:
     return out
 
 
+def _unwrap(scope: Node, text: dict[int, int], articles: dict[int, int]) -> list[Node]:
+    """Clear the marks of elements around the article or most of the text in ``scope``; returns its articles then in sight.
+
+    Where only many elements together have most of the text, as when each block is a
+    "widget", the marks of all that are marked like the largest are cleared.
+    ``text`` has the characters outside links, and ``articles`` the number of article and main elements, of each element.
+    """
+    found, hidden, todo = [], [], [scope]
+    unseen = 0
+    while True:
+        while todo:
+            node = todo.pop()
+            if node is not scope and node.tag in ("article", "main"):
+                found.append(node)
+            for p in node.parts:
+                if isinstance(p, Node):
+                    (hidden if p.marked else todo).append(p)
+                    unseen += text[id(p)] if p.marked else 0
+        if found or not hidden:
+            return found
+        wrapper = max(hidden, key=lambda n: (scope.tag not in ("article", "main") and articles[id(n)] > 0, text[id(n)]))
+        if 2 * unseen <= text[id(scope)] and (scope.tag in ("article", "main") or not articles[id(wrapper)]):
+            return found
+        alone = articles[id(wrapper)] > 0 or 2 * text[id(wrapper)] > text[id(scope)]
+        todo = [n for n in hidden if n is wrapper or not alone and n.marked == wrapper.marked]
+        hidden = [n for n in hidden if n is not wrapper and (alone or n.marked != wrapper.marked)]
+        unseen -= sum(text[id(n)] for n in todo)
+        for n in todo:
+            n.marked = frozenset()
+
+
+def _without_furniture(root: Node) -> Node:
+    """``root`` without the marked elements, except wrappers of the article or of most of the text."""
+    nodes = _in_order(root)
+    text, articles = {}, {}
+    for n in reversed(nodes):
+        below = [p for p in n.parts if isinstance(p, Node)]
+        own = sum(len(" ".join(p.split())) for p in n.parts if isinstance(p, str))
+        text[id(n)] = 0 if n.tag == "a" else own + sum(text[id(p)] for p in below)
+        articles[id(n)] = (n.tag in ("article", "main")) + sum(articles[id(p)] for p in below)
+    todo = [root]
+    while todo:
+        todo += _unwrap(todo.pop(), text, articles)
+    for n in nodes:
+        n.parts = [p for p in n.parts if isinstance(p, str) or not p.marked]
+    return root
+
+
 def _measure(nodes: list[Node]) -> None:
     """Set every element's density and the sum of its children's densities. ``nodes`` has parents before children."""
     for n in reversed(nodes):
@@ -188,7 +237,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     blocks: list[list[str]] = [[]]
-    todo: list = _core(parse(html))[::-1]
+    todo: list = _core(_without_furniture(parse(html)))[::-1]
     while todo:
         part = todo.pop()
         if part is None:

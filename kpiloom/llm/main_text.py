@@ -46,6 +46,7 @@ FURNITURE = frozenset(
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav "
     "ol p pre section table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that end an open one of the same kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
             "option": {"option"}}
@@ -204,32 +205,31 @@ def _measure(nodes: list[Node]) -> None:
         n.total = sum(p.density for p in n.parts if isinstance(p, Node))
 
 
-def _core(root: Node) -> list[Node]:
-    """The subtrees that hold the article, in page order."""
+def _core(root: Node) -> Node:
+    """``root`` with only the subtrees that belong to the article.
+
+    An article element around the core is kept whole, with its linked headings and
+    paragraphs. Beside the path to it, subtrees stay if they reach the path's
+    threshold, and headings if text follows them.
+    """
     nodes = _in_order(root)
     _measure(nodes)
     best = max(nodes, key=lambda n: n.total)
-    path, node = {id(best)}, best
-    threshold = best.density
-    while node.up is not None:
-        node = node.up
-        path.add(id(node))
-        threshold = min(threshold, node.density)
-    # Where something beside the path reaches the threshold, or text stands next to it, all of it belongs together.
-    node = root
-    while node is not best:
-        beside = [p for p in node.parts if not (isinstance(p, Node) and id(p) in path)]
-        if any(p.strip() if isinstance(p, str) else p.chars and (p.density >= threshold or p.link_chars < 0.5 * p.chars) for p in beside):
-            return [p if isinstance(p, Node) else _text_node(p, node) for p in node.parts
-                    if isinstance(p, str) or id(p) in path or p.link_chars < 0.5 * p.chars or p.density >= threshold]
-        node = next(p for p in node.parts if isinstance(p, Node) and id(p) in path)
-    return [best]
-
-
-def _text_node(text: str, up: Node) -> Node:
-    node = Node("span", up)
-    node.parts = [text]
-    return node
+    path, threshold = [best], best.density
+    while path[-1].up is not None:
+        path.append(path[-1].up)
+        threshold = min(threshold, path[-1].density)
+    whole = next((i for i, n in enumerate(path) if n.tag == "article"), 0)
+    for inner, node in zip(path[whole:], path[whole + 1:]):
+        kept, follows = [], False
+        for p in reversed(node.parts):
+            dense = isinstance(p, str) or p is inner or p.chars > 0 and p.density >= threshold
+            if dense or follows and p.tag in HEADINGS:
+                kept.append(p)
+            if not isinstance(p, str) or p.strip():
+                follows = dense or follows and p.tag in HEADINGS
+        node.parts = kept[::-1]
+    return root
 
 
 def main_text(html: str | None) -> str:
@@ -237,7 +237,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     blocks: list[list[str]] = [[]]
-    todo: list = _core(_without_furniture(parse(html)))[::-1]
+    todo: list = [_core(_without_furniture(parse(html)))]
     while todo:
         part = todo.pop()
         if part is None:

@@ -35,7 +35,7 @@ def word_features(word: str) -> list[int]:
     """Hashed lexicon, affix and trigram features of a lower-case word."""
     edged = f"<{word}>"
     parts = {f"w{word}", *(f"p{word[:n]}" for n in (1, 2, 3, 4)), *(f"s{word[-n:]}" for n in (1, 2, 3, 4)),
-             *(edged[i:i + 3] for i in range(min(len(edged) - 2, 40)))}
+             *(edged[i:i + 3] for i in range(len(edged) - 2))}
     return sorted({zlib.crc32(p.encode("utf-8", "surrogatepass")) % BUCKETS for p in parts})
 
 

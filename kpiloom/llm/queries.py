@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import fresh_dir, join_path, output_root
+from ..session import durable, fresh_dir, join_path, output_root
 from ..sources.tables import read_table
-from . import bpe, decontaminate, language, licenses, main_text, outliers, secrets, sharding, simhash, toxicity
+from . import bpe, codebooks, decontaminate, language, licenses, main_text, outliers, resample, secrets, sharding, simhash, token_files, toxicity
 from .rows import fold
 
 
@@ -109,3 +109,24 @@ def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every benchmark item that stands in a document, with its place and the edits it has there."""
     return decontaminate.benchmark_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Place, number and checksum of every document's ids, read back from newly written token files."""
+    folder = fresh_dir(output_root(spark), "tokens")
+    token_files.write_token_files(read_table(spark, root, "documents"), tokenizer_path(), folder, end_id=2)
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of every usable vector, with the error of all vectors of its label."""
+    codes, books = codebooks.compress(read_table(spark, root, "embeddings"))
+    codes = durable(codes)
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks.books_digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark, with ranks for the tenth that is drawn by it."""
+    return resample.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).drop("n_words")

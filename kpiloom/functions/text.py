@@ -7,6 +7,8 @@ the table jobs apply to whole cell, label and header columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ SPACE_LIKE_TO = "   -"
 # Line breaks that split page text into lines (those of Python's str.splitlines).
 LINE_BREAKS = r"\r\n|[\n\r\x{0b}\x{0c}\x{1c}-\x{1e}\x{85}\x{2028}\x{2029}]"
 
+# What keeps the columns of a text line apart, for Python code.
+COLUMN_GAP = re.compile(r"\s{2,}")
+
 # A number as read from a value cell: optional sign, a digit, then digits,
 # white space, dots and commas.
 NUMBER_TOKEN = r"[-+]?[0-9][0-9\t-\r\x{1c}-\x{1f}\x{85}\p{Z}.,]*"

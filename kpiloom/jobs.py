@@ -8,6 +8,7 @@ one written extraction run per corpus folder and session.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +16,22 @@ from pyspark.sql import functions as F
 
 from .operators import analytics as A
 from .operators import discovery as D
+from .operators import extract as EX
 from .operators import facts as FA
 from .operators import manifest as MF
 from .operators import profiles as P
 from .operators import quality as Q
+from .operators import render as RE
 from .operators import series as SE
 from .operators import structure as S
+from .plans import changes as CH
+from .plans import documents as DC
 from .plans import execute as X
+from .plans import mart as MA
 from .plans import resume as RS
 from .session import fresh_dir, join_path, modified_at, output_root
-from .sources.sinks import write_parquet
-from .sources.tables import TABLES, Corpus, table_path
+from .sources.sinks import manifest_sink, write_parquet
+from .sources.tables import TABLES, Corpus, read_table, table_path
 
 _RUNS: dict[tuple, X.RunOutputs] = {}
 
@@ -506,3 +512,42 @@ def unknown_page_proposals(spark, root):
     """Pages to look at for manifest entries whose pages are unknown."""
     c = corpus(spark, root)
     return D.unknown_page_proposals(run_outputs(spark, root).read("gated"), c.topics, c.grids)
+
+
+def pdf_page_render(spark, root):
+    """Text of every page of the fetched documents, and an error for each document or page that can't be read."""
+    return RE.pdf_page_render(read_table(spark, root, "report_bytes"))
+
+
+def document_extract(spark, root):
+    """Tables with spaced columns on the requested pages of the fetched documents."""
+    c = corpus(spark, root)
+    work = MF.page_work_list(MF.manifest_gate(MF.manifest_scan(c.manifest), c.files))
+    return EX.document_extract(read_table(spark, root, "report_bytes"), work)
+
+
+def document_kpi_run(spark, root):
+    """The KPI facts that the fetched documents give by themselves, without detector results."""
+    c, out = corpus(spark, root), fresh_dir(output_root(spark), "documents")
+    done = DC.document_kpi_run(spark, read_table(spark, root, "report_bytes"), c.manifest, c.topics, c.targets, out)
+    return done.facts.select(*[x for x in Q.FACT_COLUMNS if x not in Q.LINEAGE])
+
+
+def manifest_repair(spark, root):
+    """The manifest with mistyped lines mended and repeated ones taken out. Both are also written, to new folders."""
+    c, out = corpus(spark, root), fresh_dir(output_root(spark), "manifest-repair")
+    kept, removed = MF.manifest_repair(MF.manifest_scan(c.manifest), c.topics, c.files)
+    manifest_sink(kept.drop("changed"), join_path(out, "manifest"))
+    manifest_sink(removed, join_path(out, "removed"))
+    return kept
+
+
+def kpi_mart_load(spark, root):
+    """All facts with the keys of their document, topic and measure. Loading again keeps the keys."""
+    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+    return MA.load_kpi_mart(run_facts(spark, root), join_path(output_root(spark), f"mart-{tag}"))
+
+
+def extraction_changelog(spark, root, since=dt.datetime(2026, 7, 1)):
+    """Facts that appeared or vanished since a date as detector results and failures came in."""
+    return CH.extraction_changelog(spark, corpus(spark, root), run_outputs(spark, root), since, fresh_dir(output_root(spark), "changelog"))

@@ -1,79 +1,61 @@
 """Running a caller-supplied table detector over document bytes.
 
-Table detection itself is a per-file library; this job distributes it. The
-pages wanted from each document are gathered from the work list (one row per
-document, with its distinct pages), joined to the document bytes, and handed
-to the detector in Arrow batches with ``mapInArrow``. Every failure, whether
-the detector raises or returns nothing usable, becomes an error row instead of
-failing the job, so one bad file never stops a corpus run.
+Documents are cut into their pages first, so the pages of one very long document
+are spread over all tasks, and a page that the detector fails on costs only itself.
+Every failure becomes an error row.
 
-A detector is a function ``detect(pdf_path, content, pages) -> list of
-(page, table_seq, grid)``, where ``grid`` is a list of rows of strings.
+A detector is a function ``detect(pdf_path, page, content)`` of one page's bytes
+that returns its tables, each a list of rows of strings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Detector = Callable[[str, bytes, list], Iterable[tuple]]
+from ..functions.text import COLUMN_GAP
+from .render import cut_documents, error_text, pdf_page_text, pdf_pages, single_pages
 
-OUTPUT_SCHEMA = (
-    "pdf_path string, engine string, page int, table_seq int, grid array<array<string>>, error string"
-)
+Detector = Callable[[str, int, bytes | None], Iterable[list]]
 
+FOUND = pa.schema([("pdf_path", pa.string()), ("engine", pa.string()), ("page", pa.int32()), ("table_seq", pa.int32()),
+                   ("grid", pa.list_(pa.list_(pa.string()))), ("error", pa.string())])
 
-def _run(detector: Detector, engine: str):
-    out_schema = pa.schema([
-        ("pdf_path", pa.string()), ("engine", pa.string()), ("page", pa.int32()), ("table_seq", pa.int32()),
-        ("grid", pa.list_(pa.list_(pa.string()))), ("error", pa.string()),
-    ])
 
-    def apply(batches):
-        for batch in batches:
-            rows = {k: [] for k in out_schema.names}
-
-            def emit(path, page, seq, grid, error):
-                rows["pdf_path"].append(path)
-                rows["engine"].append(engine)
-                rows["page"].append(page)
-                rows["table_seq"].append(seq)
-                rows["grid"].append(grid)
-                rows["error"].append(error)
-
-            for rec in batch.to_pylist():
-                path, content, pages = rec["pdf_path"], rec["content"], rec["pages"] or []
-                try:
-                    found = [(int(page), int(seq), [[None if c is None else str(c) for c in r] for r in grid])
-                             for page, seq, grid in detector(path, content, sorted(pages))]
-                except Exception as exc:
-                    emit(path, None, None, None, f"{type(exc).__name__}: {exc}")
-                    continue
-                for page, seq, grid in found:
-                    emit(path, page, seq, grid, None)
-            yield pa.RecordBatch.from_pydict(rows, schema=out_schema)
-
-    return apply
+def spaced_table(pdf_path: str, page: int, content: bytes | None) -> list[list[list[str]]]:
+    """The page's lines that have columns, which two or more spaces keep apart, as one table."""
+    rows = [COLUMN_GAP.split(line.strip()) for line in pdf_page_text(content).split("\n")]
+    rows = [r for r in rows if len(r) > 1]
+    return [rows] if rows else []
 
 
-def document_extract(documents: DataFrame, work: DataFrame, detector: Detector, engine: str) -> DataFrame:
-    """Grids found by ``detector`` on the requested pages of each document, plus one error row per failure.
+def document_extract(
+    documents: DataFrame, work: DataFrame, detector: Detector = spaced_table, engine: str = "spaced",
+    cut: Callable[[bytes], Iterable[bytes | None]] = pdf_pages,
+) -> DataFrame:
+    """Tables that ``detector`` finds on the requested pages: (pdf_path, engine, page, table_seq, grid, error).
 
-    ``documents`` has pdf_path and content (bytes, e.g. from the ``binaryFile``
-    source); ``work`` has pdf_path and page. Only requested pages of
-    catalogued documents are sent to the detector.
+    ``documents`` has pdf_path and content, ``work`` pdf_path and page. Each page
+    on which the detector fails gives one error row; so does each requested
+    document that can't be cut into pages, with a null page. Requested pages
+    that a document doesn't have give nothing.
     """
-    wanted = work.where(F.col("page").isNotNull()).select("pdf_path", "page").distinct().groupBy("pdf_path").agg(
-        F.sort_array(F.collect_list("page")).alias("pages"))
-    jobs = documents.select("pdf_path", "content").join(wanted, "pdf_path", "inner")
-    return jobs.mapInArrow(_run(detector, engine), OUTPUT_SCHEMA)
-
-
-def read_documents(spark, folder: str, glob: str = "*.pdf") -> DataFrame:
-    """Document bytes of every file under ``folder`` matching ``glob`` (recursively)."""
-    df = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-          .load(folder))
-    return df.select(F.col("path").alias("pdf_path"), "length", "content")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, page, content in zip(*(batch.column(c).to_pylist() for c in ("pdf_path", "page", "content"))):
+                key = {"pdf_path": path, "engine": engine, "page": page}
+                try:
+                    found = pa.RecordBatch.from_pylist([key | {"table_seq": i, "grid": [[None if c is None else str(c) for c in r] for r in grid]}
+                                                        for i, grid in enumerate(detector(path, page, content), 1)], FOUND)
+                except BaseException as error:
+                    found = pa.RecordBatch.from_pylist([key | {"error": error_text(error)}], FOUND)
+                yield found
+
+    wanted = work.where(F.col("page").isNotNull()).select("pdf_path", "page").distinct()
+    ranges, failed = cut_documents(documents.join(wanted, "pdf_path", "left_semi"), cut)
+    tables = single_pages(ranges).join(wanted, ["pdf_path", "page"], "left_semi").mapInArrow(
+        run, "pdf_path string, engine string, page int, table_seq int, grid array<array<string>>, error string")
+    return tables.unionByName(failed.drop("text").withColumn("engine", F.lit(engine)), allowMissingColumns=True)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
+from ..session import durable
 
 MANIFEST_COLUMNS = ["year", "pdf_path", "pages", "table_name", "pillar", "category", "notes"]
 
@@ -145,6 +146,59 @@ def manifest_repeat_lines(entries: DataFrame) -> DataFrame:
     return joined.where(F.col("entry_id") > F.col("first_entry_id")).select("entry_id", "first_entry_id", "copies")
 
 
+def _repaired_pages(pages: Column, page_count: Column) -> Column:
+    """A page spec whose pieces have the forms that page expansion reads, where what was meant is clear."""
+    def piece(p: Column) -> Column:
+        first = F.regexp_extract(p, "^([0-9]+)-end$", 1)
+        to_end = F.concat(first, F.lit("-"), page_count.cast("string"))
+        spaced = f"^([0-9]+){T.WS}*-{T.WS}*([0-9]+)$"
+        return (F.when(p.rlike(spaced), F.regexp_replace(p, spaced, "$1-$2"))
+                .when(p.rlike(r"^p\. [0-9]+$"), F.substring(p, 4, 1 << 30))
+                .when((first != "") & (page_count >= first.try_cast("decimal(38,0)")), to_end)
+                .otherwise(p))
+
+    blocks = F.transform(_blocks(pages), lambda b: F.array_join(F.transform(_pieces(b), piece), ","))
+    return F.array_join(F.filter(blocks, lambda b: b != ""), ";")
+
+
+def manifest_repair(entries: DataFrame, topics: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mend mistyped lines and take out repeated ones: ``(kept, removed)``.
+
+    Years lose outer white space. A path that isn't catalogued becomes the only
+    catalogued one that differs from it in case or a leading './', if there is
+    just one. Pillar and category follow the line's topic. Page pieces such as
+    '4 - 6', 'p. 12' and '7-end' are rewritten as '4-6', '12' and '7-<last page>'.
+
+    ``kept`` has the mended lines with ``changed``; of lines that are now equal the
+    one with the smallest entry_id is kept. ``removed`` has the others, mended,
+    with the line each one repeats as ``same_as``.
+    """
+    def loosely(path: Column) -> Column:
+        return F.regexp_replace(F.lower(path), r"^\./", "")
+
+    catalogue = files.groupBy("pdf_path").agg(F.max("page_count").alias("page_count"))
+    alone = catalogue.groupBy(loosely(F.col("pdf_path")).alias("_loose")).agg(F.min("pdf_path").alias("_path"), F.count(F.lit(1)).alias("_n"))
+    known = catalogue.select(F.col("pdf_path").alias("_exact"))
+    lines = entries.join(known, entries.pdf_path == known._exact, "left").withColumn(
+        "_loose", F.when(F.col("_exact").isNull(), loosely(F.col("pdf_path")))).join(alone.where("_n = 1").drop("_n"), "_loose", "left")
+    lines = lines.withColumn("_new_path", F.coalesce("_exact", "_path", "pdf_path"))
+    lines = lines.join(catalogue.withColumnRenamed("pdf_path", "_new_path"), "_new_path", "left")
+    topic = topics.groupBy("table_name").agg(F.min(F.struct("topic_idx", "pillar", "category")).alias("_topic"))
+    lines = lines.join(topic, "table_name", "left")
+    mended = {
+        "year": T.strip_ws(F.col("year")), "pdf_path": F.col("_new_path"), "pages": _repaired_pages(F.col("pages"), F.col("page_count")),
+        "table_name": F.col("table_name"),
+        **{c: F.when(F.col("_topic").isNull(), F.col(c)).otherwise(F.coalesce(f"_topic.{c}", F.lit(""))) for c in ("pillar", "category")},
+        "notes": F.col("notes")}
+    changed = F.exists(F.array(*[mended[c] != F.col(c) for c in MANIFEST_COLUMNS]), lambda x: x)
+    lines = durable(lines.select("entry_id", *[mended[c].alias(c) for c in MANIFEST_COLUMNS], changed.alias("changed")))
+    first = lines.groupBy(*MANIFEST_COLUMNS).agg(F.min(F.struct("entry_id", "changed")).alias("_first"))
+    kept = first.select("_first.entry_id", *MANIFEST_COLUMNS, "_first.changed")
+    removed = lines.join(first, MANIFEST_COLUMNS).where(F.col("entry_id") > F.col("_first.entry_id")).select(
+        "entry_id", *MANIFEST_COLUMNS, F.col("_first.entry_id").alias("same_as"))
+    return kept, removed
+
+
 def page_select(work: DataFrame, page_texts: DataFrame) -> DataFrame:
     """Text of every distinct (pdf_path, page) the work list asks for, when it is neither null nor empty."""
     wanted = work.where(F.col("page").isNotNull()).select("pdf_path", "page").distinct()

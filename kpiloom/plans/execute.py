@@ -108,8 +108,10 @@ def stage_reader(spark: SparkSession, stage, out_dir: str):
     return write
 
 
-def run_kpi_extraction(spark: SparkSession, corpus: Corpus, out_dir: str, write_reports: bool = True) -> RunOutputs:
-    """Run the whole extraction and write its outputs under ``out_dir``."""
+def run_kpi_extraction(
+    spark: SparkSession, corpus: Corpus, out_dir: str, write_reports: bool = True, known_issues: DataFrame | None = None
+) -> RunOutputs:
+    """Run the whole extraction and write its outputs under ``out_dir``. ``known_issues`` join those that the run finds."""
     def p(name: str) -> str:
         return join_path(out_dir, name)
 
@@ -140,10 +142,12 @@ def run_kpi_extraction(spark: SparkSession, corpus: Corpus, out_dir: str, write_
     stage(p("qa/sample"), lambda: Q.qa_sample(facts), sinks.write_json)
     stage(p("qa/pages"), lambda: Q.qa_pages(staged.work), sinks.write_json)
     stage(p("qa/tables"), lambda: Q.qa_tables(selected), sinks.write_json)
+
     def issues() -> DataFrame:
-        return R.backfill_issues(corpus, base_entries).unionByName(
+        found = R.backfill_issues(corpus, base_entries).unionByName(
             R.run_issues(corpus, staged.gated, staged.blocks, selected)
         )
+        return found if known_issues is None else found.unionByName(known_issues)
 
     stage(p("issues"), issues)
     return outputs

@@ -13,18 +13,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..functions.arrays import explode_rows, posexplode_rows, where_computed
+from ..functions.numbers import numbered
 from ..operators import cascade as C
 from ..operators import discovery as D
 from ..operators import manifest as MF
 from ..operators import measures as M
 from ..operators import quality as Q
 from ..operators import structure as S
-from ..session import durable
 from ..sources.tables import Corpus
 
 ENTRY_META = ["year", "pdf_path", "table_name", "pillar", "category", "notes"]
@@ -41,21 +41,13 @@ def extend_manifest(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
     """Manifest lines followed by backfilled entries with new, increasing entry_id values.
 
     Returns ``(entries, added)``. New ids start above the largest existing id
-    and follow each other in the order (year, pdf_path, topic_idx): the added
-    rows are sorted over range partitions, and each partition's numbers start
-    where the one before it ends, so ids don't depend on the partitions.
+    and follow each other in the order (year, pdf_path, topic_idx).
     """
     entries = MF.manifest_scan(corpus.manifest)
     added = D.manifest_backfill(entries, corpus.targets, corpus.files, corpus.page_texts, corpus.topics)
     top = entries.agg(F.max("entry_id")).first()[0]
     start = (top if top is not None else 0) + 1
-    placed = durable(added.orderBy("year", "pdf_path", "topic_idx").select("*", F.monotonically_increasing_id().alias("_place")))
-    part = F.shiftright("_place", 33)
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    numbered = placed.withColumn("_part", part).join(sizes.select("_part", before.alias("_before")), "_part").withColumn(
-        "entry_id", F.lit(start) + F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)))
-    new_entries = numbered.select("entry_id", *MF.MANIFEST_COLUMNS)
+    new_entries = numbered(added, "entry_id", start, ["year", "pdf_path", "topic_idx"]).select("entry_id", *MF.MANIFEST_COLUMNS)
     return entries.unionByName(new_entries), added
 
 
@@ -184,7 +176,8 @@ def raw_from_tables(tables: DataFrame) -> DataFrame:
     )
 
 
-def _issue(df: DataFrame, **cols) -> DataFrame:
+def issue_rows(df: DataFrame, **cols) -> DataFrame:
+    """Rows of ``df`` as issues with the given columns; the others are null."""
     out = []
     for c in ISSUE_COLUMNS:
         v = cols.get(c)
@@ -199,7 +192,7 @@ def _issue(df: DataFrame, **cols) -> DataFrame:
 def backfill_issues(corpus: Corpus, entries_before: DataFrame) -> DataFrame:
     """Issues of the backfill: missing overviews, keywords without references, topics without pages."""
     due = D.due_targets(entries_before, corpus.targets, corpus.files)
-    missing = _issue(
+    missing = issue_rows(
         due.where(~F.col("overview_found")), code="overview_missing", year=F.col("year"), pdf_path=F.col("pdf_path"),
         detail=F.concat(F.lit("overview not catalogued: "), F.coalesce("overview_path", F.lit("<none>"))),
     )
@@ -207,13 +200,13 @@ def backfill_issues(corpus: Corpus, entries_before: DataFrame) -> DataFrame:
     hits = D.overview_hits(scanned.drop("overview_found"), corpus.files, corpus.page_texts, corpus.topics)
     no_ref = explode_rows(where_computed(hits, F.size("refs") == 0),
                           [F.col("pdf_path").alias("overview_path"), "page"], "topics", "table_name")
-    kw = _issue(
+    kw = issue_rows(
         scanned.join(no_ref, "overview_path"), code="keyword_without_reference", year=F.col("year"),
         pdf_path=F.col("pdf_path"), table_name=F.col("table_name"), page=F.col("page"),
         detail=F.concat(F.lit("keywords on overview page without a report reference: "), F.col("overview_path")),
     )
     index = D.topic_page_index(scanned.drop("overview_found"), corpus.files, corpus.page_texts, corpus.topics)
-    nopages = _issue(
+    nopages = issue_rows(
         index.where(F.col("pages") == "?"), code="topic_without_pages", year=F.col("year"), pdf_path=F.col("pdf_path"),
         table_name=F.col("table_name"), detail=F.lit("no page found in the overview; add pages to the manifest"),
     )
@@ -222,20 +215,20 @@ def backfill_issues(corpus: Corpus, entries_before: DataFrame) -> DataFrame:
 
 def run_issues(corpus: Corpus, gated: DataFrame, blocks: DataFrame, selected: DataFrame) -> DataFrame:
     """Issues of the extraction: gate outcomes, detector errors and blocks without tables."""
-    gate = _issue(
+    gate = issue_rows(
         gated.where(F.col("status") != "ready"), code=F.col("status"), year=F.col("year"), pdf_path=F.col("pdf_path"),
         table_name=F.col("table_name"), entry_id=F.col("entry_id"),
         detail=F.when(F.col("status") == "missing_document", F.lit("document not catalogued"))
         .otherwise(F.lit("page numbers unknown")),
     )
     f = corpus.failures.select("pdf_path", F.col("pages").alias("block"), "engine", "message")
-    errors = _issue(
+    errors = issue_rows(
         blocks.join(f, ["pdf_path", "block"]), code="extractor_error", year=F.col("year"), pdf_path=F.col("pdf_path"),
         table_name=F.col("table_name"), entry_id=F.col("entry_id"), block_idx=F.col("block_idx"),
         block=F.col("block"), engine=F.col("engine"), detail=F.col("message"),
     )
     empty = blocks.join(selected.select("entry_id", "block_idx").distinct(), ["entry_id", "block_idx"], "left_anti")
-    none = _issue(
+    none = issue_rows(
         empty, code="no_tables", year=F.col("year"), pdf_path=F.col("pdf_path"), table_name=F.col("table_name"),
         entry_id=F.col("entry_id"), block_idx=F.col("block_idx"), block=F.col("block"),
         detail=F.lit("no detector found a usable table"),

@@ -113,6 +113,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(x.getPath().getName() for x in fs.listStatus(p)) if fs.exists(p) else []
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its store and all folders, as file listings name it."""
+    p, fs = _store(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def _store(spark: SparkSession, path: str):
     sc = spark.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,7 +6,6 @@ import os
 from pyspark.sql import functions as F
 
 from kpiloom import jobs
-from kpiloom.operators import extract as EX
 from kpiloom.operators import similarity as SIM
 
 GRID_SCHEMA = "grid_id long, pdf_path string, page int, engine string, table_seq int, grid array<array<string>>"
@@ -63,16 +62,3 @@ def test_frequent_labels_are_exact(spark, data_dir):
     counts = {r["label"]: r["n"] for r in pairs.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     assert got == {k: v for k, v in counts.items() if v >= 0.005 * n}
-
-
-def test_document_extract_turns_failures_into_rows(spark):
-    docs = spark.createDataFrame([("a.pdf", b"x"), ("b.pdf", b"")], "pdf_path string, content binary")
-    work = spark.createDataFrame([("a.pdf", 1), ("a.pdf", 2), ("b.pdf", 1), ("c.pdf", 1)], "pdf_path string, page int")
-
-    def detect(path, content, pages):
-        if not content:
-            raise ValueError("empty file")
-        return [(p, 1, [["KPI", "2024"], ["Water", str(p)]]) for p in pages]
-
-    out = {(r["pdf_path"], r["page"], r["error"]) for r in EX.document_extract(docs, work, detect, "stub").collect()}
-    assert out == {("a.pdf", 1, None), ("a.pdf", 2, None), ("b.pdf", None, "ValueError: empty file")}

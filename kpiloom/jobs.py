@@ -57,6 +57,11 @@ def run_facts(spark: SparkSession, root: str) -> DataFrame:
     return run_outputs(spark, root).facts
 
 
+def _requested(c: Corpus, pages: DataFrame) -> DataFrame:
+    """The pages that ready manifest lines ask for, as far as ``pages`` holds them."""
+    return MF.work_among(MF.block_spans(MF.manifest_gate(MF.manifest_scan(c.manifest), c.files)), pages)
+
+
 # ----------------------------------------------------------- sources and manifest
 
 
@@ -87,8 +92,7 @@ def page_work_list(spark, root):
 def page_select(spark, root):
     """Rendered text of every page the work list asks for."""
     c = corpus(spark, root)
-    w = MF.page_work_list(MF.manifest_gate(MF.manifest_scan(c.manifest), c.files))
-    return MF.page_select(w, c.page_texts)
+    return MF.page_select(_requested(c, c.page_texts), c.page_texts)
 
 
 def page_spec_audit(spark, root):
@@ -254,7 +258,7 @@ def qa_sample(spark, root):
 
 def qa_pages(spark, root):
     """Distinct attempted page numbers."""
-    return spark.read.json(join_path(run_outputs(spark, root).out_dir, "qa/pages"), schema="page int").orderBy("page")
+    return Q.qa_pages(spark.read.json(join_path(run_outputs(spark, root).out_dir, "qa/pages"), schema="first long, last long"))
 
 
 def qa_tables(spark, root):
@@ -339,8 +343,7 @@ def extractor_failure_summary(spark, root):
 def unclaimed_tables(spark, root):
     """Usable tables on pages no ready manifest entry asks for."""
     c = corpus(spark, root)
-    work = MF.page_work_list(MF.manifest_gate(MF.manifest_scan(c.manifest), c.files))
-    return P.unclaimed_tables(c.grids, work)
+    return P.unclaimed_tables(c.grids, _requested(c, c.grids))
 
 
 # ------------------------------------------------------------ run reports
@@ -348,25 +351,25 @@ def unclaimed_tables(spark, root):
 
 def _run_parts(spark, root):
     out = run_outputs(spark, root)
-    return out, corpus(spark, root), out.read("entries"), out.read("gated"), out.read("work")
+    return out, corpus(spark, root), out.read("entries"), out.read("gated"), out.read("spans")
 
 
 def document_coverage(spark, root):
     """Per document: entries by status, blocks, pages, tables and facts."""
-    out, c, entries, gated, work = _run_parts(spark, root)
-    return A.document_coverage(gated, work, out.selected, out.facts)
+    out, c, entries, gated, spans = _run_parts(spark, root)
+    return A.document_coverage(gated, spans, out.selected, out.facts)
 
 
 def topic_coverage_matrix(spark, root):
     """Per year and topic: entries, documents with facts and facts."""
-    out, c, entries, gated, work = _run_parts(spark, root)
+    out, c, entries, gated, spans = _run_parts(spark, root)
     return A.topic_coverage_matrix(entries, c.topics, out.facts)
 
 
 def engine_effectiveness(spark, root):
     """Blocks won, tables, facts and failures per detector."""
-    out, c, entries, gated, work = _run_parts(spark, root)
-    blocks = work.select("entry_id", "block_idx", "block", "pdf_path").distinct()
+    out, c, entries, gated, spans = _run_parts(spark, root)
+    blocks = spans.select("entry_id", "block_idx", "block", "pdf_path").distinct()
     return A.engine_effectiveness(blocks, out.selected, out.facts, c.failures)
 
 
@@ -487,8 +490,7 @@ def page_topic_classifier(spark, root):
     from .operators import learn as L
 
     c = corpus(spark, root)
-    work = MF.page_work_list(MF.manifest_gate(MF.manifest_scan(c.manifest), c.files))
-    return L.page_topic_classifier(c.page_texts, c.topics, work)
+    return L.page_topic_classifier(c.page_texts, c.topics, _requested(c, c.page_texts))
 
 
 def unit_conversion(spark, root):
@@ -522,8 +524,8 @@ def pdf_page_render(spark, root):
 def document_extract(spark, root):
     """Tables with spaced columns on the requested pages of the fetched documents."""
     c = corpus(spark, root)
-    work = MF.page_work_list(MF.manifest_gate(MF.manifest_scan(c.manifest), c.files))
-    return EX.document_extract(read_table(spark, root, "report_bytes"), work)
+    spans = MF.block_spans(MF.manifest_gate(MF.manifest_scan(c.manifest), c.files))
+    return EX.document_extract(read_table(spark, root, "report_bytes"), spans)
 
 
 def document_kpi_run(spark, root):

@@ -24,7 +24,7 @@ def _distinct_counts(df: DataFrame, keys: list[str], col: str, name: str) -> Dat
     return df.select(*keys, col).where(F.col(col).isNotNull()).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def document_coverage(gated: DataFrame, work: DataFrame, selected: DataFrame, facts: DataFrame) -> DataFrame:
+def document_coverage(gated: DataFrame, spans: DataFrame, selected: DataFrame, facts: DataFrame) -> DataFrame:
     """Per document of any entry: entries by status, blocks, pages, tables, text tables and facts."""
     e = gated.groupBy("pdf_path").agg(
         F.count(F.lit(1)).alias("n_entries"),
@@ -32,8 +32,12 @@ def document_coverage(gated: DataFrame, work: DataFrame, selected: DataFrame, fa
         F.sum((F.col("status") == "missing_document").cast("long")).alias("n_missing"),
         F.sum((F.col("status") == "pages_unknown").cast("long")).alias("n_unknown"),
     )
-    blocks = _counts(work.select("pdf_path", "entry_id", "block_idx").distinct(), ["pdf_path"], "n_blocks")
-    pages = _distinct_counts(work, ["pdf_path"], "page", "n_pages")
+    blocks = _counts(spans.select("pdf_path", "entry_id", "block_idx").distinct(), ["pdf_path"], "n_blocks")
+    # Each range adds the pages past the end of those before it.
+    ranges = spans.where(F.col("first").isNotNull()).select("pdf_path", "first", "last").distinct()
+    before = Window.partitionBy("pdf_path").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest(F.col("first") - 1, F.max("last").over(before))
+    pages = ranges.withColumn("new", F.greatest(F.lit(0), F.col("last") - start)).groupBy("pdf_path").agg(F.sum("new").alias("n_pages"))
     tables = selected.groupBy("pdf_path").agg(
         F.count(F.lit(1)).alias("n_tables"), F.sum((F.col("engine") == "text").cast("long")).alias("n_text_tables"))
     nf = _counts(facts, ["pdf_path"], "n_facts")

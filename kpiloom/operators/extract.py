@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import COLUMN_GAP
+from .manifest import clipped, range_pages
 from .render import cut_documents, error_text, pdf_page_text, pdf_pages, single_pages
 
 Detector = Callable[[str, int, bytes | None], Iterable[list]]
@@ -33,12 +34,13 @@ def spaced_table(pdf_path: str, page: int, content: bytes | None) -> list[list[l
 
 
 def document_extract(
-    documents: DataFrame, work: DataFrame, detector: Detector = spaced_table, engine: str = "spaced",
+    documents: DataFrame, spans: DataFrame, detector: Detector = spaced_table, engine: str = "spaced",
     cut: Callable[[bytes], Iterable[bytes | None]] = pdf_pages,
 ) -> DataFrame:
     """Tables that ``detector`` finds on the requested pages: (pdf_path, engine, page, table_seq, grid, error).
 
-    ``documents`` has pdf_path and content, ``work`` pdf_path and page. Each page
+    ``documents`` has pdf_path and content, ``spans`` the requested pages as
+    pdf_path, first and last, where ranges may overlap. Each page
     on which the detector fails gives one error row; so does each requested
     document that can't be cut into pages, with a null page. Requested pages
     that a document doesn't have give nothing.
@@ -54,8 +56,11 @@ def document_extract(
                     found = pa.RecordBatch.from_pylist([key | {"error": error_text(error)}], FOUND)
                 yield found
 
-    wanted = work.where(F.col("page").isNotNull()).select("pdf_path", "page").distinct()
+    wanted = spans.where(F.col("first").isNotNull()).select("pdf_path", "first", "last")
     ranges, failed = cut_documents(documents.join(wanted, "pdf_path", "left_semi"), cut)
-    tables = single_pages(ranges).join(wanted, ["pdf_path", "page"], "left_semi").mapInArrow(
+    pages = single_pages(ranges)
+    asked = range_pages(clipped(wanted, ranges.select("pdf_path", F.col("first").alias("page")).unionByName(
+        ranges.select("pdf_path", (F.col("first") + F.size("pages") - 1).alias("page")))))
+    tables = pages.join(asked, ["pdf_path", "page"], "left_semi").mapInArrow(
         run, "pdf_path string, engine string, page int, table_seq int, grid array<array<string>>, error string")
     return tables.unionByName(failed.drop("text").withColumn("engine", F.lit(engine)), allowMissingColumns=True)

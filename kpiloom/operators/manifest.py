@@ -8,7 +8,9 @@ per entry, block and page.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import text as T
@@ -89,37 +91,66 @@ SINGLE_PAGE = r"^[0-9]+$"
 PAGE_RANGE = r"^[0-9]+-[0-9]+$"
 
 
-def _piece_pages(piece: Column) -> Column:
-    """Pages of one piece: a page number, an inclusive range in either order, or nothing."""
-    a = F.split(piece, "-")
-    lo = F.get(a, 0).try_cast("int")
-    hi = F.get(a, 1).try_cast("int")
-    single = piece.try_cast("int")
-    empty = F.array().cast("array<int>")
-    return (
-        F.when(piece.rlike(SINGLE_PAGE) & single.isNotNull(), F.array(single))
-        .when(piece.rlike(PAGE_RANGE) & lo.isNotNull() & hi.isNotNull(), F.sequence(F.least(lo, hi), F.greatest(lo, hi)))
-        .otherwise(empty)
-    )
+#: Pages that one expression lists at once.
+PAGES_AT_ONCE = 4096
 
 
-def block_pages(block: Column) -> Column:
-    """Distinct valid pages of a block."""
-    return F.array_distinct(F.flatten(F.transform(_pieces(block), _piece_pages)))
+def _piece_span(piece: Column) -> Column:
+    """First and last page of one piece: a page number or an inclusive range in either order; else null."""
+    ends = F.transform(F.split(piece, "-"), lambda x: x.try_cast("int").cast("long"))
+    valid = (piece.rlike(SINGLE_PAGE) | piece.rlike(PAGE_RANGE)) & F.forall(ends, lambda x: x.isNotNull())
+    return F.when(valid, F.struct(F.array_min(ends).alias("first"), F.array_max(ends).alias("last")))
 
 
-def page_work_list(gated: DataFrame) -> DataFrame:
-    """One work row per ready entry, block and page; a block without a valid page keeps one row with null page.
+def block_spans(gated: DataFrame) -> DataFrame:
+    """The pages of every block of a ready entry as ranges ``first`` to ``last`` that don't overlap within the block.
 
-    Entry metadata travels with each row so later steps need no join back to the manifest.
+    A block without a valid page keeps one row with a null range. Entry metadata
+    travels with each row, so later steps need no join back to the manifest.
     """
     ready = gated.where(F.col("status") == "ready")
     extra = [c for c in ("year", "table_name", "pillar", "category", "notes") if c in ready.columns]
-    blocks = ready.select(
-        "entry_id", "pdf_path", *extra, F.posexplode(_blocks(F.col("pages"))).alias("block_idx", "block")
-    ).withColumn("block_idx", F.col("block_idx").cast("int"))
-    with_pages = blocks.select("*", F.explode_outer(block_pages(F.col("block"))).alias("page"))
-    return with_pages.select("entry_id", "block_idx", "block", "pdf_path", "page", *extra)
+    blocks = ready.select("entry_id", "pdf_path", *extra, F.posexplode(_blocks(F.col("pages"))).alias("block_idx", "block"))
+    spans = F.filter(F.transform(_pieces(F.col("block")), _piece_span), lambda s: s.isNotNull())
+    rows = blocks.select("entry_id", F.col("block_idx").cast("int"), "block", "pdf_path", *extra, F.explode_outer(spans).alias("span"))
+    before = Window.partitionBy("entry_id", "block_idx").orderBy("span.first", "span.last").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_seen", F.max("span.last").over(before))
+    first = F.greatest(F.col("span.first"), F.col("_seen") + 1)
+    rows = rows.select("entry_id", "block_idx", "block", "pdf_path", first.alias("first"), F.col("span.last").alias("last"), *extra)
+    return rows.where(F.col("first").isNull() | (F.col("first") <= F.col("last")))
+
+
+def range_pages(spans: DataFrame) -> DataFrame:
+    """One row per ``page`` of each range, with the other columns. Very long ranges are listed in parts."""
+    others = [c for c in spans.columns if c not in ("first", "last")]
+    parts = spans.select(*others, "last", F.explode_outer(F.sequence("first", "last", F.lit(PAGES_AT_ONCE).cast("long"))).alias("_from"))
+    pages = F.sequence("_from", F.least(F.col("_from") + PAGES_AT_ONCE - 1, F.col("last")))
+    return parts.select(*others, F.explode_outer(pages).alias("page")).withColumn("page", F.col("page").cast("int"))
+
+
+def page_work_list(gated: DataFrame) -> DataFrame:
+    """One work row per ready entry, block and page; a block without a valid page keeps one row with null page.
+
+    This lists every page that is asked for, even those that no document has.
+    Jobs that only look for pages they hold use :func:`work_among`.
+    """
+    return range_pages(block_spans(gated))
+
+
+def clipped(spans: DataFrame, held: DataFrame) -> DataFrame:
+    """``spans`` cut to the first and last page that ``held`` (pdf_path, page) has of each document, without those beyond."""
+    ends = held.groupBy("pdf_path").agg(F.min("page").alias("_low"), F.max("page").alias("_high"))
+    cut = spans.where(F.col("first").isNotNull()).join(ends, "pdf_path").withColumns({"first": F.greatest("first", "_low"), "last": F.least("last", "_high")})
+    return cut.where(F.col("first") <= F.col("last")).select(*spans.columns)
+
+
+def work_among(spans: DataFrame, *tables: DataFrame) -> DataFrame:
+    """One work row per entry, block and page, within the first and last page that ``tables`` hold of each document.
+
+    So a range such as '1-2147483647' costs no more than the document is long.
+    """
+    held = reduce(DataFrame.unionByName, [t.select("pdf_path", "page") for t in tables])
+    return range_pages(clipped(spans, held))
 
 
 def page_spec_audit(entries: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from . import manifest as MF
+
 LINEAGE = ["entry_id", "block_idx", "table_idx", "row_idx", "col_idx"]
 FACT_COLUMNS = [
     "Year", "Pillar", "Category", "KPI", "Unit", "value_num", "value_text", "Scope_Boundary", "Notes",
@@ -38,9 +40,14 @@ def qa_sample(facts: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
     return facts.orderBy(h, *LINEAGE).limit(n).select(*FACT_COLUMNS)
 
 
-def qa_pages(work: DataFrame) -> DataFrame:
+def qa_page_ranges(spans: DataFrame) -> DataFrame:
+    """Distinct ranges of attempted pages."""
+    return spans.where(F.col("first").isNotNull()).select("first", "last").distinct()
+
+
+def qa_pages(ranges: DataFrame) -> DataFrame:
     """Distinct attempted page numbers in ascending order."""
-    return work.where(F.col("page").isNotNull()).select("page").distinct().orderBy("page")
+    return MF.range_pages(ranges).select("page").distinct().orderBy("page")
 
 
 def qa_tables(selected: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def extraction_changelog(spark: SparkSession, corpus: Corpus, outputs: RunOutput
     touched = spark.read.parquet(join_path(folder, "touched"))
 
     earlier = RunPlan(corpus.replace(grids=corpus.grids.where(F.col("received_at") < late), failures=corpus.failures.where(F.col("failed_at") < late)))
-    earlier.__dict__.update(extended=(outputs.read("entries"), None), work=work.join(touched, block, "left_semi"))
+    earlier.__dict__.update(extended=(outputs.read("entries"), None), spans=outputs.read("spans"), work=work.join(touched, block, "left_semi"))
 
     def write(name: str, build) -> DataFrame:
         write_parquet(build(), join_path(folder, name))

@@ -5,14 +5,15 @@ Stages, each a table under ``out_dir``:
 ``entries``   extended manifest (every line plus backfilled entries)
 ``manifest``  the extended manifest as CSV, saved when an overview was scanned
 ``gated``     every entry with its gate status
-``work``      one row per ready entry, block and page
+``spans``     page ranges of every block of the ready entries
+``work``      one row per ready entry, block and page, as far as documents reach
 ``grid_tables``, ``text_tables``  parsed tables of requested pages
 ``selected``  the tables the cascade chose, one row per entry block and table
 ``tables``    selected tables with their parsed structure
 ``facts``     the fact table with lineage (Parquet)
 ``kpi``       the ten-column KPI dataset (CSV)
 ``raw``       raw tables, partitioned by Year and Table_Name
-``qa/*``      QA sections: counts, duplicates, sample, pages, tables
+``qa/*``      QA sections: counts, duplicates, sample, pages (as ranges), tables
 ``issues``    warnings and to-dos as rows
 
 A stage whose output is complete is not run again, so rerunning an
@@ -140,7 +141,7 @@ def run_kpi_extraction(
     stage(p("qa/counts"), lambda: Q.qa_counts(facts), sinks.write_json)
     stage(p("qa/duplicates"), lambda: Q.qa_duplicates(facts), sinks.write_json)
     stage(p("qa/sample"), lambda: Q.qa_sample(facts), sinks.write_json)
-    stage(p("qa/pages"), lambda: Q.qa_pages(staged.work), sinks.write_json)
+    stage(p("qa/pages"), lambda: Q.qa_page_ranges(staged.spans), sinks.write_json)
     stage(p("qa/tables"), lambda: Q.qa_tables(selected), sinks.write_json)
 
     def issues() -> DataFrame:

@@ -34,7 +34,7 @@ KPI_CSV_COLUMNS = ["Year", "Pillar", "Category", "KPI", "Unit", "Value", "Scope_
 
 #: Frames of a run that are written before the facts. Grids and pages are parsed in the writing of theirs only.
 PARSING = ("grid_tables", "text_tables", "selected")
-STAGES = ("gated", "work", *PARSING)
+STAGES = ("gated", "spans", "work", *PARSING)
 
 
 def extend_manifest(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
@@ -73,19 +73,24 @@ class RunPlan:
     def gated(self) -> DataFrame:
         return MF.manifest_gate(self.entries, self.corpus.files)
 
+    @cached_property
+    def spans(self) -> DataFrame:
+        return MF.block_spans(self.gated)
+
     @cached_property
     def work(self) -> DataFrame:
-        return MF.page_work_list(self.gated)
+        """Requested pages, as far as documents reach."""
+        return MF.work_among(self.spans, self.corpus.page_texts, self.corpus.grids)
 
     @cached_property
     def blocks(self) -> DataFrame:
         """Ready entry blocks with their entry metadata."""
-        return self.work.select("entry_id", "block_idx", "block", *ENTRY_META).distinct()
+        return self.spans.select("entry_id", "block_idx", "block", *ENTRY_META).distinct()
 
     @cached_property
     def grid_tables(self) -> DataFrame:
         """Usable tables among the distinct grids on requested pages. Grids elsewhere are never read past the scan."""
-        pages = self.work.where(F.col("page").isNotNull()).select("pdf_path", "page").distinct()
+        pages = self.work.select("pdf_path", "page").distinct()
         grids = self.corpus.grids.join(pages, ["pdf_path", "page"], "left_semi")
         return C.usable_tables(S.parsed_grids(grids), ["grid_id", "pdf_path", "page", "engine", "table_seq"])
 

@@ -65,9 +65,9 @@ def test_no_renderer_stops_the_job(spark):
 
 def test_detectors_see_requested_pages_only(spark):
     docs = spark.createDataFrame([("a.pdf", document([TABLE, TABLE, "no table", b"?"])), ("b.pdf", b""), ("d.pdf", b"")], "pdf_path string, content binary")
-    work = spark.createDataFrame([("a.pdf", 2), ("a.pdf", 2), ("a.pdf", 3), ("a.pdf", 4), ("a.pdf", 99), ("b.pdf", 1), ("c.pdf", 1), ("d.pdf", None)],
-                                 "pdf_path string, page int")
-    got = {(r.pdf_path, r.page, r.table_seq): r.grid or r.error.split(":")[0] for r in EX.document_extract(docs, work).collect()}
+    spans = spark.createDataFrame([("a.pdf", 2, 3), ("a.pdf", 2, 2), ("a.pdf", 4, 2_147_483_647), ("b.pdf", 1, 1), ("c.pdf", 1, 1), ("d.pdf", None, None)],
+                                  "pdf_path string, first long, last long")
+    got = {(r.pdf_path, r.page, r.table_seq): r.grid or r.error.split(":")[0] for r in EX.document_extract(docs, spans).collect()}
     assert got == {("a.pdf", 2, 1): [["KPI (t)", "2023", "2024"], ["Water", "1,5", "2"], ["Energy", "3", "4.000,5"]],
                    ("a.pdf", 4, None): "error", ("b.pdf", None, None): "DamagedDocument"}
 

@@ -57,3 +57,15 @@ def test_topic_tagging(spark):
          ("d", 4, None)], "pdf_path string, page int, text string")
     got = {(r["page"], r["table_name"], r["n_keywords"]) for r in D.topic_tagging(pages, topics).collect()}
     assert got == {(1, "w", 2), (2, "i", 1)}
+
+
+def test_ranges_without_end_cost_no_more_than_the_document(spark):
+    m = entries(spark, [(1, "2024", "a.pdf", "1-2147483647,5;99999999999", "t", "P", "C", None), (2, "2024", "a.pdf", "9-3,4-12,20", "t", "P", "C", None)])
+    files = spark.createDataFrame([("a.pdf", 1, 10)], "pdf_path string, size_bytes long, page_count int")
+    held = spark.createDataFrame([("a.pdf", 3), ("a.pdf", 6)], "pdf_path string, page int")
+    spans = MF.block_spans(MF.manifest_gate(MF.manifest_scan(m), files))
+    assert {(r.entry_id, r.block_idx, r.first, r.last) for r in spans.collect()} == {
+        (1, 0, 1, 2_147_483_647), (1, 1, None, None), (2, 0, 3, 9), (2, 0, 10, 12), (2, 0, 20, 20)}
+    work = [(r.entry_id, r.page) for r in MF.work_among(spans, held).collect()]
+    assert sorted(work) == [(i, p) for i in (1, 2) for p in (3, 4, 5, 6)]
+    assert MF.page_work_list(MF.manifest_gate(MF.manifest_scan(m.where("entry_id = 1")), files)).limit(10_000).count() == 10_000

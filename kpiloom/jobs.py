@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import analytics as A
+from .operators.cascade import GRID_ENGINES
 from .operators import discovery as D
 from .operators import extract as EX
 from .operators import facts as FA
@@ -25,6 +26,7 @@ from .operators import render as RE
 from .operators import series as SE
 from .operators import structure as S
 from .plans import changes as CH
+from .plans import detection as DT
 from .plans import documents as DC
 from .plans import execute as X
 from .plans import mart as MA
@@ -553,3 +555,11 @@ def kpi_mart_load(spark, root):
 def extraction_changelog(spark, root, since=dt.datetime(2026, 7, 1)):
     """Facts that appeared or vanished since a date as detector results and failures came in."""
     return CH.extraction_changelog(spark, corpus(spark, root), run_outputs(spark, root), since, fresh_dir(output_root(spark), "changelog"))
+
+
+def detector_cascade_run(spark, root):
+    """Every run of the ruled-line, white-space and page-text detectors, each only on blocks that are still unsolved."""
+    c = corpus(spark, root)
+    detectors = [*(DT.replayed(engine, c.grids, c.failures) for engine in GRID_ENGINES), DT.page_text_tables(c.page_texts)]
+    gated = MF.manifest_gate(MF.manifest_scan(c.manifest), c.files)
+    return DT.detector_cascade_run(gated, detectors, fresh_dir(output_root(spark), "cascade"))

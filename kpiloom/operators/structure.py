@@ -78,6 +78,13 @@ def text_grid(text: Column) -> Column:
     return F.filter(rows, lambda r: F.size(r) > 0)
 
 
+def text_pieces(text: Column) -> Column:
+    """The grid that :func:`text_grid` reads, with its pieces as they stand in the text."""
+    rows = F.transform(F.split(F.coalesce(text, F.lit("")), T.LINE_BREAKS),
+                       lambda line: F.filter(F.split(line, T.WS + "{2,}"), lambda p: T.clean(p) != ""))
+    return F.filter(rows, lambda r: F.size(r) > 0)
+
+
 def parse_tables(df: DataFrame, cleaned: str = "cleaned") -> DataFrame:
     """Add the recovered structure of each cleaned grid as columns.
 

@@ -5,7 +5,8 @@ characters that stands in a document with at most ``e`` edits shares at least
 ``n - q + 1 - q * e`` of its q-grams with the place, and their positions in
 document and item lie on diagonals at most ``e`` apart. So shared q-grams are
 counted in overlapping bands of diagonals, and only places that reach the bound
-are aligned, inside their band. No passage within the edit budget is missed.
+are aligned, inside their band. ``q`` is eight, or less for short items, so that the
+bound is one at least. No passage within the edit budget is missed.
 
 The benchmark is the query set. It is taken in blocks of bounded size, each sent
 to all executors for one pass over the documents.
@@ -23,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Q = 8
+#: Characters of a q-gram at most.
+LONGEST_GRAM = 8
 #: Edits allowed for each character of an item.
 EDIT_SHARE = 0.1
 #: Characters of benchmark text in a block.
@@ -35,8 +37,9 @@ TABLE_BITS = 22
 
 
 def plain(text: str | None) -> str:
-    """Lower-cased words of a text with single spaces."""
-    return BETWEEN.sub(" ", (text or "").lower()).strip()
+    """Lower-cased words of a text with single spaces. Each word is as long as in the text."""
+    # The only letter that lower case makes longer.
+    return BETWEEN.sub(" ", (text or "").replace("İ", "I").lower()).strip()
 
 
 def _bytes(text: str) -> np.ndarray:
@@ -45,8 +48,11 @@ def _bytes(text: str) -> np.ndarray:
     return (codes ^ (codes >> 8)).astype(np.uint8)
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    return np.ndarray((max(0, len(data) - Q + 1),), "<u8", data.tobytes() + bytes(Q), strides=(1,)) if len(data) else np.empty(0, "<u8")
+def _grams(data: np.ndarray, q: int) -> np.ndarray:
+    """The ``q`` bytes from each place on, as numbers."""
+    if len(data) < q:
+        return np.empty(0, "<u8")
+    return np.ndarray((len(data) - q + 1,), "<u8", data.tobytes() + bytes(8), strides=(1,)) & np.uint64((1 << 8 * q) - 1)
 
 
 def align(item: str, place: str, budget: int) -> tuple[int, int, int] | None:
@@ -82,32 +88,28 @@ def align(item: str, place: str, budget: int) -> tuple[int, int, int] | None:
     return int(cost[k]), max(0, int(origin[k])), min(len(place), len(item) + k - budget)
 
 
-class PassageIndex:
-    """The q-grams of one block of benchmark items. Items of fewer than Q characters are too short to name a passage."""
+class GramTable:
+    """Where the q-grams of some items stand in them. ``least`` q-grams are shared by every item and its passages."""
 
-    def __init__(self, items: list[tuple[int, str | None]]):
-        known = [(i, p) for i, t in items if len(p := plain(t)) >= Q]
-        self.ids, self.texts = [i for i, _ in known], [p for _, p in known]
-        lengths = np.array([len(p) for p in self.texts], np.int64)
-        self.longest = max(map(len, self.texts), default=0)
-        self.budget = (lengths * EDIT_SHARE).astype(np.int64)
-        self.least = np.maximum(1, lengths - Q + 1 - Q * self.budget)
-        grams = [_grams(_bytes(p)) for p in self.texts]
-        flat = np.concatenate(grams) if grams else np.empty(0, "<u8")
-        item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, np.int64)
+    def __init__(self, q: int, items: np.ndarray, texts: list[str], budget: np.ndarray):
+        self.q, self.budget = q, budget
+        lengths = np.array([len(t) for t in texts], np.int64)
+        self.least, self.longest = lengths - q + 1 - q * budget, int(lengths.max(initial=0))
+        grams = [_grams(_bytes(texts[i]), q) for i in items]
+        counts = [len(g) for g in grams]
+        flat = np.concatenate(grams)
         order = np.argsort(flat, kind="stable")
-        self.item, self.place = item[order], place[order]
+        self.item, self.place = np.repeat(items, counts)[order], np.concatenate([np.arange(n) for n in counts])[order]
         self.grams, self.first, self.count = np.unique(flat[order], return_index=True, return_counts=True)
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[(self.grams * MIX) >> np.uint64(64 - TABLE_BITS)] = True
 
-    def _candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(item, band) pairs that share enough q-grams with the text."""
-        grams = _grams(data)
+        grams = _grams(data, self.q)
         at = np.flatnonzero(self.table[(grams * MIX) >> np.uint64(64 - TABLE_BITS)])
-        if not len(at) or not len(self.grams):
-            return at[:0], at[:0]
+        if not len(at):
+            return at, at
         slot = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         real = self.grams[slot] == grams[at]
         at, slot = at[real], slot[real]
@@ -117,21 +119,38 @@ class PassageIndex:
         # Positions in the item may lie before the text's start, so diagonals are moved up by the longest item.
         band = (np.repeat(at, n) - self.place[hits] + self.longest) // (self.budget[item] + 1)
         where, place = item * (1 << 40) + band, self.place[hits]
-        key, shared = np.unique(where, return_counts=True)
+        key, back, shared = np.unique(where, return_inverse=True, return_counts=True)
         both = shared.copy()
         both[:-1] += np.where(key[1:] == key[:-1] + 1, shared[1:], 0)
-        key = key[both >= self.least[key >> 40]]
+        reached = both >= self.least[key >> 40]
         # Places that repeat a few q-grams reach the count, but not with so many different ones of the item.
-        key = np.array([k for k in key if len(np.unique(place[(where == k) | (where == k + 1)])) >= self.least[k >> 40]], np.int64)
+        own, before = reached[back], np.append(False, reached[:-1] & (key[1:] == key[:-1] + 1))[back]
+        pair = np.concatenate([back[own], back[before] - 1]) * (self.longest + 1) + np.concatenate([place[own], place[before]])
+        found, different = np.unique(np.unique(pair) // (self.longest + 1), return_counts=True)
+        key = key[found[different >= self.least[key[found] >> 40]]]
         return key >> 40, key & ((1 << 40) - 1)
 
+
+class PassageIndex:
+    """One block of benchmark items. Those without letters or digits name no passage."""
+
+    def __init__(self, items: list[tuple[int, str | None]]):
+        known = [(i, p) for i, t in items if (p := plain(t))]
+        self.ids, self.texts = [i for i, _ in known], [p for _, p in known]
+        lengths = np.array([len(p) for p in self.texts], np.int64)
+        self.budget = (lengths * EDIT_SHARE).astype(np.int64)
+        q = np.minimum(LONGEST_GRAM, lengths // (self.budget + 1))
+        self.tables = [GramTable(int(size), np.flatnonzero(q == size), self.texts, self.budget) for size in np.unique(q)]
+
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item id, start, end, edits) of every passage, as positions in the text's normal form, see ``plain``."""
         body = plain(text)
+        data = _bytes(body)
         found: dict[int, list[tuple[int, int, int]]] = {}
-        for item, band in zip(*(x.tolist() for x in self._candidates(_bytes(body)))):
+        near = [(item, band, t.longest) for t in self.tables for item, band in zip(*(x.tolist() for x in t.candidates(data)))]
+        for item, band, longest in near:
             width, wanted = int(self.budget[item]) + 1, self.texts[item]
-            start = band * width - self.longest
+            start = band * width - longest
             if any(edits == 0 and start <= at < start + 2 * width for edits, at, _ in found.get(item, ())):
                 continue
             low = max(0, start - width)

@@ -13,6 +13,7 @@ from pieces of two texts, so that changes of language are seen and learned.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 
 from .rows import bounded_sample
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs such as ½, ² and Ⅷ, which count as parts of words but aren't letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 BUCKETS = 1 << 17
 UNKNOWN = "und"
 #: Words whose scores a Python worker remembers, and words that one forward-backward pass takes.
@@ -130,18 +133,14 @@ def fit_languages(docs: DataFrame, max_texts: int = 6_000) -> WordChain:
     """Fit on documents with text and lang, or on about ``max_texts`` of them chosen by the hash of their id."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
 
-    @F.pandas_udf("string")
-    def some_words(texts: pd.Series) -> pd.Series:
-        """Up to 300 words from evenly spread places of a text, in runs of 20."""
-        def pick(text: str) -> str:
-            words = WORD.findall(text.lower())
-            starts = range(0, len(words), 20)
-            return " ".join(w for s in starts[::1 + len(starts) // 15] for w in words[s:s + 20])
-        return texts.map(pick)
-
-    rows = bounded_sample(known, "doc_id", max_texts).select(some_words("text").alias("words"), "lang").toPandas()
-    rows = rows[rows.words != ""]
-    return fit_chain([w.split(" ") for w in rows.words], rows.lang.tolist())
+    texts, labels, spelling = [], [], {}
+    for row in bounded_sample(known, "doc_id", max_texts).select("text", "lang").toLocalIterator():
+        # Equal words are kept once.
+        words = [spelling.setdefault(w, w) for w in WORD.findall(row.text.lower())]
+        if words:
+            texts.append(words)
+            labels.append(row.lang)
+    return fit_chain(texts, labels)
 
 
 def text_language(text: Column, chain: WordChain) -> Column:

@@ -125,7 +125,7 @@ def test_words_of_mixed_texts_are_labelled(spark):
     other = [w[::-1] + "o" for w in WORDS]
     rows = [(i, " ".join(rng.choices(WORDS if i % 2 else other, k=50)), "xx" if i % 2 else "yy") for i in range(300)]
     chain = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    mixed = [(1, " ".join(WORDS * 3 + other)), (2, None), (3, "12 !"), (4, " ".join(other))]
+    mixed = [(1, " ".join(WORDS * 3 + other)), (2, None), (3, "12 ! ½² Ⅷ"), (4, " ".join(other))]
     got = {r.doc_id: r.t for r in spark.createDataFrame(mixed, "doc_id long, text string").select(
         "doc_id", language.text_language(F.col("text"), chain).alias("t")).collect()}
     assert [got[i].lang for i in (1, 2, 3, 4)] == ["xx", "und", "und", "yy"]

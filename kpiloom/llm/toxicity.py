@@ -3,8 +3,9 @@
 Besides a weight, each term has a small vector, and the product of two terms'
 vectors says how much worse (or better) they are together: an insult next to the
 mention of a group weighs more than both alone. Terms are the distinct words of
-a text and their first letters, hashed into buckets; only buckets that tell the
-labels apart in the training texts are kept.
+a text and their first letters, hashed into buckets. Buckets are kept that tell the
+labels apart in the training texts, alone or in pairs: two words may be harmless by
+themselves and toxic together.
 
 The machine is fitted on a bounded sample of labelled texts, which are hashed on
 the executors; scoring is one pass over all texts with the fitted model in a
@@ -71,10 +72,32 @@ def _telling_buckets(texts: list[np.ndarray], toxic: np.ndarray, min_texts: int,
     return np.flatnonzero((seen >= min_texts) & ((bad - seen * share) ** 2 >= least * np.maximum(spread, 1e-9)))
 
 
+def _telling_pairs(texts: list[np.ndarray], toxic: np.ndarray, alone: np.ndarray, least: float = 60.0) -> np.ndarray:
+    """Buckets in one text of fifty or more that tell the labels apart together with another one, though neither does alone."""
+    n, share = max(1, len(texts)), toxic.mean() if len(toxic) else 0.0
+    seen = np.bincount(np.concatenate([np.empty(0, np.int32), *texts]), minlength=BUCKETS)
+    seen[alone] = 0
+    common = np.flatnonzero(seen >= max(5, n // 50))
+    has = np.zeros((len(texts), len(common)), bool)
+    for row, t in zip(has, texts):
+        row[np.searchsorted(common, t[seen[t] >= max(5, n // 50)])] = True
+    weight, found = (toxic - share).astype(np.float32)[:, None], []
+    for at in range(0, len(common), 512):
+        both, apart = np.zeros((2, min(512, len(common) - at), len(common)), np.float32)
+        for i in range(0, len(has), 1024):
+            part = has[i:i + 1024].astype(np.float32)
+            both += part[:, at:at + 512].T @ part
+            apart += (part[:, at:at + 512] * weight[i:i + 1024]).T @ part
+        spread = both * share * (1 - share) * (1 - both / n)
+        found.append((apart ** 2 >= least * np.maximum(spread, 1)).any(axis=1))
+    return common[np.concatenate(found)] if found else common
+
+
 def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, min_texts: int = 5, factors: int = 4, epochs: int = 30,
                 rate: float = 0.3, decay: float = 1e-4, batch: int = 64) -> FactorizationMachine:
     """Fit by AdaGrad on the logistic loss. ``texts`` holds each text's distinct term buckets."""
     buckets = _telling_buckets(texts, toxic, min_texts)
+    buckets = np.union1d(buckets, _telling_pairs(texts, toxic, buckets))
     rng = np.random.default_rng(7)
     share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
     m = FactorizationMachine(buckets, float(np.log(share / (1 - share))), np.zeros(len(buckets)),

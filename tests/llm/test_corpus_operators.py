@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,19 @@ def test_toxicity_is_learned_from_labels(spark):
     assert docs.select(toxicity.toxicity_score(F.col("text"), none).alias("s")).where("s >= 0.5 or s is null").count() == 0
 
 
+def test_words_that_are_toxic_only_together_are_learned():
+    # Invented words: a text is toxic with both or neither, so neither word tells anything alone.
+    rng = random.Random(12)
+    kinds = [rng.choice((0, 1, 2, 3)) for _ in range(1_500)]
+    texts = [np.array(toxicity.hashed_terms(_text(rng, 40) + (" zorgon" if k & 1 else "") + (" blik" if k & 2 else "")), np.int32) for k in kinds]
+    toxic = np.array([k in (0, 3) for k in kinds], float)
+    m = toxicity.fit_machine(texts[:1_000], toxic[:1_000])
+    known = [np.flatnonzero(np.isin(m.buckets, t)) for t in texts[1_000:]]
+    lengths = np.array([len(k) for k in known])
+    margins = m.margins(np.concatenate(known), np.cumsum(lengths) - lengths, len(known))
+    assert ((margins >= 0) == (toxic[1_000:] > 0)).mean() > 0.97
+
+
 def test_words_of_mixed_texts_are_labelled(spark):
     rng = random.Random(8)
     other = [w[::-1] + "o" for w in WORDS]

@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag or a declaration. One that never ends takes the rest of the page, as in browsers.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S)
 MARK = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PART = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 
@@ -37,11 +38,18 @@ INLINE = frozenset(
 #: Elements that are never part of an article's text.
 OUTSIDE = frozenset("head nav footer aside form script style noscript template iframe button select textarea input svg "
                     "dialog menu object canvas audio video title".split())
-#: Words in class, id and role that mark page furniture.
+#: Words in class, id and role that mark page furniture, if the name has no others than these and those of LAYOUT.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice notices alert "
     "sidebar complementary comment comments disqus share sharing social related recommended newsletter subscribe popup "
     "modal dialog breadcrumb breadcrumbs menu nav navbar navigation search footer contentinfo widget pagination".split())
+#: Words that say where or how an element is shown.
+LAYOUT = frozenset(
+    "area articles bar block bottom box button buttons column container desktop entries fixed form global group header icon "
+    "icons inner item items left link links list main mobile outer page panel post posts primary recent right row secondary "
+    "section signup site slot sticky top unit wrap wrapper".split())
+#: Furniture that consists of links. Inside an article, an element of such a name with more text than links is part of it.
+OF_LINKS = frozenset("menu nav navbar navigation breadcrumb breadcrumbs pagination related recommended search share sharing social".split())
 #: Elements that end an open paragraph.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav "
@@ -55,23 +63,28 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 class Node:
     """An element with its parts in page order: texts and further elements."""
 
-    __slots__ = ("tag", "parts", "up", "chars", "tags", "link_chars", "link_tags", "density", "total", "marked")
+    __slots__ = ("tag", "parts", "up", "chars", "tags", "link_chars", "link_tags", "density", "total", "marked", "in_article")
 
     def __init__(self, tag: str, up: Node | None):
         self.tag, self.up, self.parts, self.marked = tag, up, [], frozenset()
+        #: Whether an article or main element is around its parts.
+        self.in_article = tag in ("article", "main") or up is not None and up.in_article
 
 
 def _marks(tag: str, attributes: str, inside: Node) -> frozenset[str]:
     """The words in an element's tag, class, id and role that say that it is furniture."""
     if tag in ("html", "body", "main", "article"):
         return frozenset()
-    in_article = False
-    while inside is not None and not in_article:
-        in_article, inside = inside.tag in ("article", "main"), inside.up
     if tag == "header":
-        return frozenset() if in_article else frozenset({"header"})
-    marks = {p.lower() for m in MARK.finditer(attributes) for p in PART.findall(m[1] or m[2] or m[3] or "")} if attributes else set()
-    return frozenset(marks & (FURNITURE if in_article else FURNITURE | {"header", "masthead"}))
+        return frozenset() if inside.in_article else frozenset({"header"})
+    furniture = FURNITURE if inside.in_article else FURNITURE | {"header", "masthead"}
+    marks: set[str] = set()
+    for m in MARK.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            words = {p.lower() for p in PART.findall(name)}
+            if words <= furniture | LAYOUT:
+                marks |= words & furniture
+    return frozenset(marks)
 
 
 def parse(html: str) -> Node:
@@ -172,11 +185,14 @@ def _unwrap(scope: Node, text: dict[int, int], articles: dict[int, int]) -> list
 def _without_furniture(root: Node) -> Node:
     """``root`` without the marked elements, except wrappers of the article or of most of the text."""
     nodes = _in_order(root)
-    text, articles = {}, {}
+    text, articles, chars = {}, {}, {}
     for n in reversed(nodes):
         below = [p for p in n.parts if isinstance(p, Node)]
         own = sum(len(" ".join(p.split())) for p in n.parts if isinstance(p, str))
+        chars[id(n)] = own + sum(chars[id(p)] for p in below)
         text[id(n)] = 0 if n.tag == "a" else own + sum(text[id(p)] for p in below)
+        if n.marked <= OF_LINKS and n.in_article and 2 * text[id(n)] > chars[id(n)]:
+            n.marked = frozenset()
         articles[id(n)] = (n.tag in ("article", "main")) + sum(articles[id(p)] for p in below)
     todo = [root]
     while todo:

@@ -13,7 +13,6 @@ from pieces of two texts, so that changes of language are seen and learned.
 from __future__ import annotations
 
 import re
-import sys
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,15 +24,18 @@ from pyspark.sql import functions as F
 
 from .rows import bounded_sample
 
-#: Signs such as ½, ² and Ⅷ, which count as parts of words but aren't letters.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 17
 UNKNOWN = "und"
 #: Words whose scores a Python worker remembers, and words that one forward-backward pass takes.
 MEMO, PASS_WORDS = 300_000, 3_000_000
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-case words of a text; none if all its word signs are numbers such as ½, ² and Ⅷ."""
+    return WORD.findall(text.lower()) if any(map(str.isalpha, text)) else []
+
+
 def word_features(word: str) -> list[int]:
     """Hashed lexicon, affix and trigram features of a lower-case word."""
     edged = f"<{word}>"
@@ -136,7 +138,7 @@ def fit_languages(docs: DataFrame, max_texts: int = 6_000) -> WordChain:
     texts, labels, spelling = [], [], {}
     for row in bounded_sample(known, "doc_id", max_texts).select("text", "lang").toLocalIterator():
         # Equal words are kept once.
-        words = [spelling.setdefault(w, w) for w in WORD.findall(row.text.lower())]
+        words = [spelling.setdefault(w, w) for w in words_of(row.text)]
         if words:
             texts.append(words)
             labels.append(row.lang)
@@ -187,7 +189,7 @@ def text_language(text: Column, chain: WordChain) -> Column:
                 places.clear()
 
             for i, t in enumerate(texts):
-                words = WORD.findall(t.lower()) if t and m.languages else []
+                words = words_of(t) if t and m.languages else []
                 if not words:
                     continue
                 if total + len(words) > PASS_WORDS or len(number) > MEMO:

@@ -29,6 +29,7 @@ from .plans import changes as CH
 from .plans import detection as DT
 from .plans import documents as DC
 from .plans import execute as X
+from .plans import incremental as IN
 from .plans import mart as MA
 from .plans import resume as RS
 from .session import fresh_dir, join_path, modified_at, output_root
@@ -445,6 +446,15 @@ def streaming_grid_arrivals(spark, root):
     return SJ.run_grid_arrivals(spark, table_path(root, "table_grids"), _stream_dir(spark, "arrivals"))
 
 
+def streaming_kpi_extraction(spark, root):
+    """The KPI facts, kept current while detector results and failures stream in."""
+    from .streaming import jobs as SJ
+
+    grids, failures = table_path(root, "table_grids"), table_path(root, "extract_failures")
+    facts = SJ.run_kpi_stream(spark, corpus(spark, root), grids, failures, _stream_dir(spark, "kpi"))
+    return facts.select(*[x for x in Q.FACT_COLUMNS if x not in Q.LINEAGE])
+
+
 # ------------------------------------------------------------ similarity
 
 
@@ -546,6 +556,14 @@ def manifest_repair(spark, root):
     return kept
 
 
+def manifest_edit_refresh(spark, root):
+    """The KPI facts after the manifest was repaired; only what the repair touched is extracted again."""
+    c, state = corpus(spark, root), fresh_dir(output_root(spark), "edited")
+    IN.upsert_kpi_facts(spark, c, state)
+    edited, _ = MF.manifest_repair(MF.manifest_scan(c.manifest), c.topics, c.files)
+    return IN.upsert_kpi_facts(spark, c.replace(manifest=edited), state).select(*[x for x in Q.FACT_COLUMNS if x not in Q.LINEAGE])
+
+
 def kpi_mart_load(spark, root):
     """All facts with the keys of their document, topic and measure. Loading again keeps the keys."""
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]

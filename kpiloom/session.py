@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +89,17 @@ def fresh_dir(parent: str, prefix: str) -> str:
     return join_path(parent, f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new sub-path of ``parent`` for intermediate tables, which is deleted at the end."""
+    folder = fresh_dir(parent, "scratch")
+    try:
+        yield folder
+    finally:
+        p, fs = _store(spark, folder)
+        fs.delete(p, True)
+
+
 def join_path(parent: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     out = parent.rstrip("/")

@@ -20,8 +20,11 @@ from ..functions.arrays import explode_rows
 from ..functions.times import hour_of, lag_seconds
 from ..operators import discovery as D
 from ..operators import facts as FA
-from ..session import is_file, join_path
+from ..plans.incremental import upsert_kpi_facts
+from ..plans.store import PartStore
+from ..session import is_file, join_path, modified_at
 from ..sources import sinks
+from ..sources.tables import Corpus
 
 
 def read_stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: int = 1) -> DataFrame:
@@ -81,14 +84,20 @@ def run_grid_facts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
 
 
 def _snapshot(stream: DataFrame, out_dir: str):
-    """Write the complete aggregate after each batch to one folder (overwrite)."""
+    """Write the complete aggregate after each batch, in turn to one of two folders, so that the last one is whole at any time."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_parquet(batch, join_path(out_dir, "data"))
+        sinks.write_parquet(batch, join_path(out_dir, "data", f"turn={batch_id % 2}"))
 
     return (stream.writeStream.outputMode("complete").foreachBatch(write_batch)
             .option("checkpointLocation", join_path(out_dir, "_checkpoint")).trigger(availableNow=True).start())
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The aggregate after the last finished batch."""
+    turns = [join_path(out_dir, "data", f"turn={i}") for i in (0, 1)]
+    return spark.read.parquet(max((t for t in turns if sinks.is_complete(spark, t)), key=lambda t: modified_at(spark, join_path(t, "_SUCCESS"))))
+
+
 def run_failure_counts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     """Failures per engine and hour with distinct documents, as failure records stream in."""
     like = spark.read.parquet(source)
@@ -96,7 +105,7 @@ def run_failure_counts(spark: SparkSession, source: str, out_dir: str) -> DataFr
         "engine", hour_of("failed_at").alias("hour"), "pdf_path")
     per_doc = f.groupBy("engine", "hour", "pdf_path").agg(F.count(F.lit(1)).alias("n"))
     _finish(_snapshot(per_doc, out_dir))
-    snap = spark.read.parquet(join_path(out_dir, "data"))
+    snap = _latest_snapshot(spark, out_dir)
     return snap.groupBy("engine", "hour").agg(
         F.sum("n").cast("long").alias("n_failures"), F.count(F.lit(1)).cast("long").alias("n_documents"))
 
@@ -110,7 +119,36 @@ def run_grid_arrivals(spark: SparkSession, source: str, out_dir: str) -> DataFra
                        (lag > 24 * 3600).cast("long").alias("late")).groupBy(
         "engine", "day", "pdf_path").agg(F.count(F.lit(1)).alias("n"), F.sum("late").alias("n_late"))
     _finish(_snapshot(per_doc, out_dir))
-    snap = spark.read.parquet(join_path(out_dir, "data"))
+    snap = _latest_snapshot(spark, out_dir)
     return snap.groupBy("engine", "day").agg(
         F.sum("n").cast("long").alias("n_grids"), F.count(F.lit(1)).cast("long").alias("n_documents"),
         F.sum("n_late").cast("long").alias("n_late"))
+
+
+def run_kpi_stream(spark: SparkSession, corpus: Corpus, grids: str, failures: str, out_dir: str, files_per_batch: int = 100) -> DataFrame:
+    """Keep the KPI facts current while detector results and failures stream in from two tables.
+
+    ``corpus`` gives the manifest, catalogue and page text. After every batch, the
+    store ``<out_dir>/facts`` holds the facts that an extraction run gives for what has
+    arrived: a better detector's table withdraws the facts it replaces, and a failure
+    those of its detector. Rows may come in any order and more than once. A batch is
+    kept under its number, so one that is repeated after a stop adds nothing.
+    """
+    sources = {"grids": grids, "failures": failures}
+    like = {name: spark.read.parquet(path) for name, path in sources.items()}
+    streams = [read_stream(spark, path, like[name], files_per_batch).select(F.struct("*").alias(name)) for name, path in sources.items()]
+    state = join_path(out_dir, "facts")
+
+    def arrived(name: str) -> str:
+        return join_path(out_dir, "arrived", name)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        for name in sources:
+            sinks.write_parquet(batch.where(F.col(name).isNotNull()).select(f"{name}.*"), join_path(arrived(name), f"batch={batch_id}"))
+        now = {name: spark.read.schema(like[name].schema).parquet(arrived(name)).select(*like[name].columns) for name in sources}
+        upsert_kpi_facts(spark, corpus.replace(**now), state)
+
+    both = streams[0].unionByName(streams[1], allowMissingColumns=True)
+    _finish(both.writeStream.foreachBatch(update).option("checkpointLocation", join_path(out_dir, "_checkpoint"))
+            .trigger(availableNow=True).start())
+    return PartStore(spark, state).read("facts")

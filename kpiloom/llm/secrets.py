@@ -11,6 +11,7 @@ bytes, while a random string adds nearly as many as it has characters.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -63,6 +64,17 @@ def known_formats(text: str) -> list[Span]:
     return out + [Span(*m.span(), "hex") for m in HEX.finditer(text)]
 
 
+def _merged(spans: list[Span]) -> list[tuple[int, int]]:
+    """Places covered by any of ``spans``, as ranges in order that don't overlap."""
+    out: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 class NoveltyScan:
     """Finds strings in sensitive places that add many bytes to the compressed text around them."""
 
@@ -86,6 +98,8 @@ class NoveltyScan:
     def find(self, text: str, known: list[Span]) -> list[Span]:
         """Novel strings that overlap none of ``known``."""
         low, out, done = text.lower(), [], 0
+        taken = _merged(known)
+        ends = [end for _, end in taken]
         if not any(w in low for w in CONTEXT_WORDS):
             return out
         for word in CONTEXT.finditer(text):
@@ -94,7 +108,8 @@ class NoveltyScan:
                 done = m.end()
                 if len(m[0]) < LEAST or not re.search(r"[0-9]", m[0]) or not re.search(r"[A-Za-z]", m[0]):
                     continue
-                if any(s.start < m.end() and m.start() < s.end for s in known):
+                after = bisect_right(ends, m.start())
+                if after < len(taken) and taken[after][0] < m.end():
                     continue
                 if self.is_novel(text, *m.span()):
                     out.append(Span(*m.span(), "novel"))

@@ -4,8 +4,9 @@ Every run of K words of a text is hashed and joined to the places where the same
 run stands in license templates. A match votes for the diagonal "place in text
 minus place in template": a statement quoted in full puts all its votes on one
 diagonal, and words put in or left out spread them over neighbouring ones, which
-are merged. A merged span counts if it covers enough of its template without
-being much longer.
+are merged. The words of every match are compared with the template's, so equal
+hashes of other words count for nothing. A merged span counts if these words cover
+enough of its template without being much longer.
 
 Short phrases must match in full. All work is DataFrame expressions; only matches
 and one row for each text leave the scan.
@@ -46,18 +47,22 @@ def license_words(text: Column) -> Column:
 
 
 def _runs(words: Column) -> Column:
-    """Hashes of all runs of K words; a shorter text has one hash, which matches no template."""
-    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - K, F.lit(0))),
-                       lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(K)]))
+    """All runs of K words with their hashes; a shorter text has one run, which matches no template."""
+    def run(i: Column) -> Column:
+        of = [F.get(words, i + j) for j in range(K)]
+        return F.struct(F.xxhash64(*of).alias("hash"), F.concat_ws(" ", *of).alias("words"))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - K, F.lit(0))), run)
 
 
 def _templates(spark: SparkSession, phrases, statements) -> DataFrame:
-    """(hash, template, label, exact, n_runs, at) for every run of every template."""
+    """(template, label, exact, n_runs, at, hash, expected words) for every run of every template."""
     rows = [(i, label, text, exact) for i, (label, text, exact) in enumerate(
         [(a, b, True) for a, b in phrases] + [(a, b, False) for a, b in statements])]
     t = spark.createDataFrame(rows, "template int, label string, text string, exact boolean")
     t = t.withColumn("words", license_words(F.col("text"))).withColumn("runs", _runs(F.col("words")))
-    return t.select("template", "label", "exact", F.size("runs").alias("n_runs"), F.posexplode("runs").alias("at", "hash"))
+    return t.select("template", "label", "exact", F.size("runs").alias("n_runs"), F.posexplode("runs").alias("at", "run")).select(
+        "*", "run.hash", F.col("run.words").alias("expected")).drop("run")
 
 
 def find_licenses(docs: DataFrame, phrases=PHRASES, statements=STATEMENTS) -> DataFrame:
@@ -73,8 +78,9 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, statements=STATEMENTS) -> Da
     templates = F.broadcast(_templates(docs.sparkSession, phrases, statements))
     runs = docs.select(key, license_words(F.col("text")).alias("words")).select(
         "row", F.size("words").alias("n_words"), _runs(F.col("words")).alias("runs")).select(
-        "row", "n_words", F.posexplode_outer("runs").alias("place", "hash"))
-    votes = runs.join(templates, "hash", "left").where(F.col("template").isNotNull() | (F.col("place") == 0)).select(
+        "row", "n_words", F.posexplode_outer("runs").alias("place", "run")).select("row", "n_words", "place", "run.hash", "run.words")
+    same = (runs.hash == templates.hash) & (runs.words == templates.expected)
+    votes = runs.join(templates, same, "left").where(F.col("template").isNotNull() | (F.col("place") == 0)).select(
         "row", "n_words", "template", "label", "exact", "n_runs", "at", "place", (F.col("place") - F.col("at")).alias("diagonal"))
     lines = votes.groupBy("row", "n_words", "template", "label", "exact", "n_runs", "diagonal").agg(
         F.collect_set("at").alias("at"), F.min("place").alias("first"), F.max("place").alias("last"))

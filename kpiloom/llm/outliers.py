@@ -99,7 +99,7 @@ def _distance(names: list[str]) -> list[tuple[str, Column]]:
     return [*steps, ("z", sum((F.col(f"z{i}") ** 2 for i in range(len(names))), F.lit(0.0)))]
 
 
-def _pool(width: int, lang: Column | None = None, source: Column | None = None) -> Column:
+def _pool(width: int | Column, lang: Column | None = None, source: Column | None = None) -> Column:
     """A group: a language and source (width 0), a language (1) or all documents (2). Null is a value like others."""
     none = F.lit(None)
     return F.struct(F.lit(width).alias("width"), (none if lang is None else lang).cast("string").alias("lang"),
@@ -161,8 +161,9 @@ def judge_by_group(stats: DataFrame, features: dict[str, float] = FEATURES, far:
     known = rows.where(F.col("n_words") > 0).select(F.explode(pools).alias("pool"), "deal", *names)
     found = _core_estimates(known, names, floors)
     sources, languages, everything = (found.where(F.col("pool.width") == i) for i in range(3))
-    languages = _blended(languages, everything, _pool(2))
-    sources = durable(_with_factor(_blended(sources, languages, _pool(1, F.col("pool.lang"))), floors))
+    wider = F.col("pool.width") + 1
+    languages = _blended(languages, everything, _pool(wider))
+    sources = durable(_with_factor(_blended(sources, languages, _pool(wider, F.col("pool.lang"))), floors))
     judged = _meet(rows.withColumn("pool", _pool(0, lang, source)), sources, "left")
     for name, step in _distance(names):
         judged = judged.withColumn(name, step)

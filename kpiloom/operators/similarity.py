@@ -9,9 +9,10 @@ links between sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.arrays import where_computed
 from ..session import durable
 from . import structure as S
 from .graph import connected_components
@@ -21,34 +22,61 @@ EPS = 1e-9
 
 
 def grid_tokens(grids: DataFrame, min_tokens: int = 5) -> DataFrame:
-    """(grid_id, pdf_path, page, tokens): distinct cleaned lower-cased non-blank cells of grids with enough tokens."""
-    g = S.distinct_grids(grids, ["grid_id", "pdf_path", "page", "grid"])
-    cleaned = S.clean_grid(F.col("grid"))
-    tokens = F.array_distinct(F.filter(F.transform(F.flatten(cleaned), lambda c: F.lower(c)), lambda c: c != ""))
-    t = g.select("grid_id", "pdf_path", "page", F.array_sort(tokens).alias("tokens"))
-    return t.where(F.size("tokens") >= min_tokens)
+    """(grid_id, pdf_path, page, tokens): distinct cleaned lower-cased non-blank cells of grids with enough tokens.
+
+    A token stands as the 64-bit hash of its cell. Grids are made narrow before copies are dropped, so no grid is shuffled.
+    """
+    cells = F.filter(F.transform(F.flatten(S.clean_grid(F.col("grid"))), lambda c: F.lower(c)), lambda c: c != "")
+    tokens = F.array_sort(F.array_distinct(F.transform(cells, lambda c: F.xxhash64(c))))
+    t = where_computed(grids.select("grid_id", "pdf_path", "page", tokens.alias("tokens")), F.size("tokens") >= min_tokens)
+    return t.distinct()
+
+
+def _places(order: str, last: Column) -> Column:
+    """What a set is looked up by, if its first common token is among the first ``last`` of array ``order``, and the second among one more.
+
+    A rare token is a key by itself. A frequent one is a key with each token after it.
+    """
+    return F.flatten(F.transform(F.slice(order, F.lit(1), last), lambda t, i: F.when(
+        t["frequent"], F.transform(F.slice(order, i + 2, last - i), lambda u: F.struct(F.xxhash64(t["token"], u["token"]).alias("key"), i.alias("at"))))
+        .otherwise(F.array(F.struct(t["token"].alias("key"), i.alias("at"))))))
 
 
-def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: float, frequent: int = 3000) -> DataFrame:
     """(a, b, jaccard), a < b, of all pairs of different token sets with Jaccard similarity >= ``threshold``.
 
     ``sets`` has ``id`` and ``tokens`` (distinct, non-empty). Tokens are put in
     order from the rarest to the most frequent. Two sets of that similarity
-    share at least ``threshold`` of the tokens of each, so they have a common one
-    among the first few of both, and only those few are joined. The place of the
-    first common token also bounds how many can follow it.
+    share so many tokens that the first two common ones are among the first few
+    of both, and only those few are joined; the smaller set needs fewer still. A
+    token in more than ``frequent`` sets is joined together with the second
+    common one, so groups stay small in a large corpus. Two sets also differ in
+    at least as many tokens as the parities of their hashes do, which drops
+    nearly all other pairs inside the join.
     """
-    tokens = sets.select("id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    tokens = sets.select("id", F.explode("tokens").alias("token")).select("id", F.xxhash64("token").alias("token"))
     seen = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("seen"))
-    ordered = tokens.join(seen, "token").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("seen", "token"))).alias("order"))
-    few = F.col("n") - F.ceil(threshold * F.col("n") - EPS).cast("int") + 1
-    first = durable(ordered.select("id", "n", F.posexplode(F.slice("order", F.lit(1), few)).alias("at", "t")).select(
-        "id", F.col("t.token").alias("token"), "n", (F.col("n") - F.col("at")).alias("left")))
-    a, b = (first.select("token", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "left")]) for side in "ab")
-    need = threshold / (1 + threshold) * (F.col("a_n") + F.col("b_n")) - EPS
-    near = a.join(b, "token").where((F.col("a_id") < F.col("b_id")) & (F.least("a_left", "b_left") >= need)
-                                    & (F.least("a_n", "b_n") >= threshold * F.greatest("a_n", "b_n") - EPS))
-    found = near.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
+    bit = F.expr("shiftleft(1L, cast(token & 63 as int))")
+    half = F.col("token").bitwiseAND(64) == 0
+    # Different sets with one common token only have a similarity of a half at most.
+    often = (F.col("seen") > frequent) & F.lit(threshold > 0.5)
+    ordered = durable(tokens.join(seen, "token").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("seen", "token", often.alias("frequent")))).alias("order"),
+        F.coalesce(F.bit_xor(F.when(half, bit)), F.lit(0)).alias("odd"), F.coalesce(F.bit_xor(F.when(~half, bit)), F.lit(0)).alias("even"),
+    ).withColumn("n", F.size("order")).withColumn("order", F.slice("order", F.lit(1), _few(threshold) + 1)))
+
+    def keys(side: str, share: float) -> DataFrame:
+        places = ordered.select("id", "n", "odd", "even", F.explode(_places("order", _few(share))).alias("p"))
+        return places.select(F.col("p.key").alias("key"), *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "odd", "even")],
+                             (F.col("n") - F.col("p.at")).alias(f"{side}_left"))
+
+    both_n = F.col("a_n") + F.col("b_n")
+    apart = sum(F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in ("odd", "even"))
+    smaller = (F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a_id") < F.col("b_id")))
+    near = keys("a", 2 * threshold / (1 + threshold)).join(keys("b", threshold), "key").where(
+        smaller & (F.col("a_n") >= threshold * F.col("b_n") - EPS) & (apart <= (1 - threshold) / (1 + threshold) * both_n + EPS)
+        & (F.least("a_left", "b_left") >= threshold / (1 + threshold) * both_n - EPS))
+    found = near.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
     both = found.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("tokens").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
@@ -56,11 +84,17 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         "a", "b", (F.col("shared") / (F.size("x") + F.size("y") - F.col("shared"))).alias("jaccard")).where(F.col("jaccard") >= threshold)
 
 
+def _few(share: float) -> Column:
+    """How many of a set's ``n`` tokens can hold the first one in common with a set that has at least ``share`` of them."""
+    return F.col("n") - F.ceil(share * F.col("n") - EPS).cast("int") + 1
+
+
 def _located_sets(grids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Grids with the id of their token set, and the sets: the smallest grid_id, tokens, and first and last page."""
-    t = durable(grid_tokens(grids).withColumn("loc", F.struct("pdf_path", "page")))
-    sets = durable(t.groupBy("tokens").agg(F.min("grid_id").alias("id"), F.min("loc").alias("low"), F.max("loc").alias("high")))
-    return t.join(sets.select("tokens", "id"), "tokens").select("grid_id", "loc", "id"), sets
+    mark = F.struct(F.xxhash64("tokens").alias("x"), F.xxhash64(F.lit(1), "tokens").alias("y"))
+    t = durable(grid_tokens(grids).select("grid_id", F.struct("pdf_path", "page").alias("loc"), mark.alias("set"), "tokens"))
+    sets = durable(t.groupBy("set").agg(F.min("grid_id").alias("id"), F.min("loc").alias("low"), F.max("loc").alias("high"), F.first("tokens").alias("tokens")))
+    return t.select("grid_id", "loc", "set").join(sets.select("set", "id"), "set").select("grid_id", "loc", "id"), sets
 
 
 def near_duplicate_tables(grids: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -51,6 +51,16 @@ def test_every_pair_of_similar_tables_is_found(spark, pairs):
     assert {(r.grid_a, r.grid_b): r.jaccard for r in got} == pytest.approx(pairs)
 
 
+@pytest.mark.parametrize("frequent", [0, 5, 40])
+def test_sets_of_frequent_tokens_are_compared_by_two_tokens(spark, frequent):
+    sets = {tuple(sorted({c for c in r[5][0] if c})): r[0] for r in _grids() if r[5]}
+    want = {(min(i, j), max(i, j)): len({*x} & {*y}) / len({*x} | {*y}) for x, i in sets.items() for y, j in sets.items() if i != j}
+    want = {k: v for k, v in want.items() if v >= 0.8}
+    frame = spark.createDataFrame([(i, list(x)) for x, i in sets.items()], "id long, tokens array<string>")
+    got = {(r.a, r.b): r.jaccard for r in SI.similar_sets(frame, 0.8, frequent=frequent).collect()}
+    assert want and got == pytest.approx(want)
+
+
 def test_families_are_the_components_of_all_pairs(spark, pairs):
     want = _groups({n for p in pairs for n in p}, pairs)
     got = SI.table_family_components(spark.createDataFrame(_grids(), GRID)).collect()

@@ -68,6 +68,14 @@ def test_families_are_the_components_of_all_pairs(spark, pairs):
     assert all(r.family_size == list(want.values()).count(r.family) for r in got)
 
 
+def test_families_keep_long_cells_as_hashes(spark):
+    long = "note " * 1000
+    rows = [(i, "d", i, "lattice", 1, [["a", "b", "c", "d", long + "end"]]) for i in (4, 7)] + [(9, "d", 9, "lattice", 1, [["a", "b", "c", "d", long]])]
+    grids = spark.createDataFrame(rows, GRID)
+    assert dict(SI.grid_tokens(grids).dtypes)["tokens"] == "array<bigint>"
+    assert sorted(map(tuple, SI.table_family_components(grids).collect())) == [(4, 4, 2), (7, 4, 2)]
+
+
 def test_many_equal_tables_are_one_family(spark):
     cells = [["a", "b", "c", "d", "e"]]
     rows = [(i, "d", i, "lattice", 1, cells) for i in range(10_000)] + [(10_000 + i, "e", 1, "lattice", 1, [["k", "l", "m", "n", "o"]]) for i in range(3)]

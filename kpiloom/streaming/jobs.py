@@ -27,13 +27,19 @@ from ..sources import sinks
 from ..sources.tables import Corpus
 
 
-def read_stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over the Parquet files of table ``path`` with the schema of ``like``.
+#: Stored bytes of a batch. Each batch opens and saves the state of every partition, so a table of many small files takes few batches.
+BATCH_BYTES = 1 << 30
 
+
+def read_stream(spark: SparkSession, path: str, like: DataFrame, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over the Parquet files of table ``path`` with the schema of ``like``, oldest files first.
+
+    A batch takes ``files_per_batch`` files, or else as many as make up ``BATCH_BYTES``.
     A table stored as a folder is streamed as that folder; a table stored as a
     single file is streamed from its parent folder, restricted to its name.
     """
-    reader = spark.readStream.schema(like.schema).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(like.schema).option(*limit)
     if is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
@@ -125,7 +131,7 @@ def run_grid_arrivals(spark: SparkSession, source: str, out_dir: str) -> DataFra
         F.sum("n_late").cast("long").alias("n_late"))
 
 
-def run_kpi_stream(spark: SparkSession, corpus: Corpus, grids: str, failures: str, out_dir: str, files_per_batch: int = 100) -> DataFrame:
+def run_kpi_stream(spark: SparkSession, corpus: Corpus, grids: str, failures: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the KPI facts current while detector results and failures stream in from two tables.
 
     ``corpus`` gives the manifest, catalogue and page text. After every batch, the

@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+
+from kpiloom.operators import discovery as D
 from kpiloom.streaming import jobs as SJ
 
 GRID = ("grid_id long, pdf_path string, page int, engine string, table_seq int, grid array<array<string>>, "
@@ -26,3 +29,15 @@ def test_grid_arrivals_of_many_small_files_take_one_batch(spark, out_dir):
     got = SJ.run_grid_arrivals(spark, source, f"{out_dir}/run").collect()
     assert _batches(f"{out_dir}/run") == ["0"]
     assert [(r.n_grids, r.n_documents, r.n_late) for r in got] == [(12, 3, 6)]
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_page_tags_of_many_small_files_take_one_batch(spark, out_dir, copies):
+    source = f"{out_dir}/pages"
+    topics = spark.createDataFrame([(1, "water", "E", "Water", "", ["water", "reuse"]), (2, "people", "S", "People", "", ["staff"])],
+                                   "topic_idx int, table_name string, pillar string, category string, notes string, keywords array<string>")
+    pages = spark.createDataFrame([("d", i, ("water reuse", "staff and water", "", None)[i % 4]) for i in range(20)] * copies, "pdf_path string, page int, text string")
+    pages.repartition(5).write.parquet(source)
+    got = SJ.run_page_tagging(spark, source, topics, f"{out_dir}/run").collect()
+    assert _batches(f"{out_dir}/run") == ["0"]
+    assert sorted(map(tuple, got)) == sorted(map(tuple, D.topic_tagging(pages, topics).collect())) and len(got) == 15

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from kpiloom.operators import discovery as D
+from kpiloom.operators import facts as FA
 from kpiloom.streaming import jobs as SJ
 
 GRID = ("grid_id long, pdf_path string, page int, engine string, table_seq int, grid array<array<string>>, "
@@ -22,6 +23,18 @@ def _batches(out_dir):
     return sorted(f for f in os.listdir(f"{out_dir}/_checkpoint/commits") if f.isdigit())
 
 
+def test_grid_facts_of_many_small_files_take_one_batch(spark, out_dir):
+    source = f"{out_dir}/grids"
+    _grids(spark, range(12)).repartition(6).write.parquet(source)
+    SJ.run_grid_facts(spark, source, f"{out_dir}/run")
+    assert _batches(f"{out_dir}/run") == ["0"]
+    _grids(spark, range(8, 16)).write.mode("append").parquet(source)
+    got = SJ.run_grid_facts(spark, source, f"{out_dir}/run")
+    assert _batches(f"{out_dir}/run") == ["0", "1"]
+    want = FA.grid_facts(spark.read.parquet(source))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() == 16 * 4
+
+
 def test_grid_arrivals_of_many_small_files_take_one_batch(spark, out_dir):
     source = f"{out_dir}/grids"
     for ids in (range(12), range(5)):

@@ -61,3 +61,14 @@ def test_backfill_is_idempotent(spark, data_dir, out_dir):
     added = D.manifest_backfill(MF.manifest_scan(again.manifest), again.targets, again.files, again.page_texts,
                                 again.topics)
     assert added.count() == 0
+
+
+def test_a_run_until_a_stage_writes_no_later_one_and_goes_on_from_it(spark, data_dir, out_dir):
+    corpus = Corpus.load(spark, small(data_dir))
+    early = X.run_kpi_extraction(spark, corpus, out_dir + "/run", until="selected")
+    written = set(os.listdir(out_dir + "/run"))
+    assert {"gated", "selected"} <= written and not written & {"tables", "facts", "kpi", "raw", "qa", "issues"}
+    at = os.path.getmtime(out_dir + "/run/selected/_SUCCESS")
+    done = X.run_kpi_extraction(spark, corpus, out_dir + "/run", write_reports=False)
+    assert done.facts.select("entry_id", "block_idx", "table_idx").distinct().count() <= early.selected.count()
+    assert os.path.getmtime(out_dir + "/run/selected/_SUCCESS") == at

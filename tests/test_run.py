@@ -72,3 +72,12 @@ def test_a_run_until_a_stage_writes_no_later_one_and_goes_on_from_it(spark, data
     done = X.run_kpi_extraction(spark, corpus, out_dir + "/run", write_reports=False)
     assert done.facts.select("entry_id", "block_idx", "table_idx").distinct().count() <= early.selected.count()
     assert os.path.getmtime(out_dir + "/run/selected/_SUCCESS") == at
+
+
+def test_jobs_over_facts_leave_out_the_reports(spark, data_dir):
+    root = small(data_dir) + "/"
+    out = jobs.run_outputs(spark, root, "facts")
+    assert not {"kpi", "raw", "qa", "issues"} & set(os.listdir(out.out_dir.removeprefix("file:")))
+    assert jobs.kpi_value_stats(spark, root).count() == out.facts.where("value_num is not null").select(
+        "Table_Name", "KPI", "Unit", "Scope_Boundary").distinct().count() > 0
+    assert jobs.qa_issues(spark, root).count() > 0

@@ -20,16 +20,18 @@ from .graph import connected_components
 #: Slack for products of a threshold and a set size, so that rounding loses no pair.
 EPS = 1e-9
 
+#: Tokens in at most so many sets count as equally rare.
+COMMON = 100
+
 
 def grid_tokens(grids: DataFrame, min_tokens: int = 5) -> DataFrame:
     """(grid_id, pdf_path, page, tokens): distinct cleaned lower-cased non-blank cells of grids with enough tokens.
 
-    A token stands as the 64-bit hash of its cell. Grids are made narrow before copies are dropped, so no grid is shuffled.
+    A token stands as the 64-bit hash of its cell. Re-delivered grids keep their copies, so nothing is shuffled.
     """
     cells = F.filter(F.transform(F.flatten(S.clean_grid(F.col("grid"))), lambda c: F.lower(c)), lambda c: c != "")
-    tokens = F.array_sort(F.array_distinct(F.transform(cells, lambda c: F.xxhash64(c))))
-    t = where_computed(grids.select("grid_id", "pdf_path", "page", tokens.alias("tokens")), F.size("tokens") >= min_tokens)
-    return t.distinct()
+    tokens = F.sort_array(F.array_distinct(F.transform(cells, lambda c: F.xxhash64(c))))
+    return where_computed(grids.select("grid_id", "pdf_path", "page", tokens.alias("tokens")), F.size("tokens") >= min_tokens)
 
 
 def _places(order: str, last: Column) -> Column:
@@ -53,14 +55,17 @@ def similar_sets(sets: DataFrame, threshold: float, frequent: int = 3000) -> Dat
     common one, so groups stay small in a large corpus. Two sets also differ in
     at least as many tokens as the parities of their hashes do, which drops
     nearly all other pairs inside the join.
+
+    Only tokens in more than ``COMMON`` sets are counted apart. They are few beside
+    the tokens of all sets, so they are sent to the sets rather than shuffled with them.
     """
     tokens = sets.select("id", F.explode("tokens").alias("token")).select("id", F.xxhash64("token").alias("token"))
-    seen = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("seen"))
+    seen = F.broadcast(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") > min(COMMON, frequent)))
     bit = F.expr("shiftleft(1L, cast(token & 63 as int))")
     half = F.col("token").bitwiseAND(64) == 0
     # Different sets with one common token only have a similarity of a half at most.
     often = (F.col("seen") > frequent) & F.lit(threshold > 0.5)
-    ordered = durable(tokens.join(seen, "token").groupBy("id").agg(
+    ordered = durable(tokens.join(seen, "token", "left").withColumn("seen", F.coalesce("seen", F.lit(0))).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("seen", "token", often.alias("frequent")))).alias("order"),
         F.coalesce(F.bit_xor(F.when(half, bit)), F.lit(0)).alias("odd"), F.coalesce(F.bit_xor(F.when(~half, bit)), F.lit(0)).alias("even"),
     ).withColumn("n", F.size("order")).withColumn("order", F.slice("order", F.lit(1), _few(threshold) + 1)))
@@ -92,9 +97,10 @@ def _few(share: float) -> Column:
 def _located_sets(grids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Grids with the id of their token set, and the sets: the smallest grid_id, tokens, and first and last page."""
     mark = F.struct(F.xxhash64("tokens").alias("x"), F.xxhash64(F.lit(1), "tokens").alias("y"))
-    t = durable(grid_tokens(grids).select("grid_id", F.struct("pdf_path", "page").alias("loc"), mark.alias("set"), "tokens"))
+    t = grid_tokens(grids).select("grid_id", F.struct("pdf_path", "page").alias("loc"), mark.alias("set"), "tokens")
     sets = durable(t.groupBy("set").agg(F.min("grid_id").alias("id"), F.min("loc").alias("low"), F.max("loc").alias("high"), F.first("tokens").alias("tokens")))
-    return t.select("grid_id", "loc", "set").join(sets.select("set", "id"), "set").select("grid_id", "loc", "id"), sets
+    # Grids are read again for their places, which costs less than to keep the tokens of every copy.
+    return t.select("grid_id", "loc", "set").distinct().join(sets.select("set", "id"), "set").select("grid_id", "loc", "id"), sets
 
 
 def near_duplicate_tables(grids: DataFrame, threshold: float = 0.8) -> DataFrame:

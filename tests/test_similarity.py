@@ -93,3 +93,16 @@ def test_label_clusters_are_the_components_of_all_pairs(spark):
     got = SI.kpi_label_clustering(spark.createDataFrame([(n,) for n in names * 2], "KPI string")).collect()
     assert len(got) == len(names) and {r.KPI: r.cluster for r in got} == want
     assert all(r.cluster_size == list(want.values()).count(r.cluster) for r in got)
+
+
+def test_tokens_are_read_without_a_shuffle(spark, capsys):
+    SI.grid_tokens(spark.createDataFrame(_grids(), GRID)).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_redelivered_tables_count_once(spark):
+    cells = [["a", "b", "c", "d", "e"]]
+    rows = [(i, "d", i, "lattice", 1, cells) for i in (3, 5)] * 3 + [(8, "d", 8, "lattice", 1, [["k", "l", "m", "n", "o"]])] * 2
+    grids = spark.createDataFrame(rows, GRID)
+    assert sorted(map(tuple, SI.table_family_components(grids).collect())) == [(3, 3, 2), (5, 3, 2)]
+    assert [tuple(r) for r in SI.near_duplicate_tables(grids).collect()] == [(3, 5, 1.0)]

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.arrays import explode_rows
+from ..functions.arrays import explode_rows, where_computed
 from ..functions.times import hour_of, lag_seconds
 from ..operators import discovery as D
 from ..operators import facts as FA
@@ -53,21 +53,27 @@ def _finish(query) -> None:
 
 
 def page_tagging_stream(pages: DataFrame, topics_rows: list) -> DataFrame:
-    """Topic tags of streamed pages, one row per (pdf_path, page, table_name) ever seen."""
+    """Topic tags of streamed pages; a page that arrives again with the same tags adds nothing.
+
+    The state holds one short key per page rather than one per tag. A page that
+    arrives with other text gives all its tags again, see :func:`run_page_tagging`.
+    """
     lit = D.topics_literal(topics_rows)
     p = D.with_lower(pages.where(F.col("text").isNotNull() & (F.col("text") != "")))
-    tags = explode_rows(p, ["pdf_path", "page"], D.page_tags(F.col("_low"), lit), "t").select(
+    tagged = where_computed(p.select("pdf_path", "page", D.page_tags(F.col("_low"), lit).alias("tags")), F.size("tags") > 0)
+    once = tagged.withColumn("_same", F.xxhash64("tags")).dropDuplicates(["pdf_path", "page", "_same"])
+    return explode_rows(once, ["pdf_path", "page"], "tags", "t").select(
         "pdf_path", "page", F.col("t.table_name").alias("table_name"), F.col("t.n_keywords").cast("int").alias("n_keywords"))
-    return tags.dropDuplicates(["pdf_path", "page", "table_name"])
 
 
 def run_page_tagging(spark: SparkSession, source: str, topics: DataFrame, out_dir: str) -> DataFrame:
+    """One row per (pdf_path, page, table_name) ever seen, also where a page arrived with several texts."""
     like = spark.read.parquet(source)
     stream = page_tagging_stream(read_stream(spark, source, like), D.topic_rows(topics))
     q = (stream.writeStream.format("parquet").option("checkpointLocation", join_path(out_dir, "_checkpoint"))
          .option("path", join_path(out_dir, "data")).outputMode("append").trigger(availableNow=True).start())
     _finish(q)
-    return spark.read.parquet(join_path(out_dir, "data"))
+    return spark.read.parquet(join_path(out_dir, "data")).dropDuplicates(["pdf_path", "page", "table_name"])
 
 
 def run_grid_facts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:

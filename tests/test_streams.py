@@ -54,3 +54,17 @@ def test_page_tags_of_many_small_files_take_one_batch(spark, out_dir, copies):
     got = SJ.run_page_tagging(spark, source, topics, f"{out_dir}/run").collect()
     assert _batches(f"{out_dir}/run") == ["0"]
     assert sorted(map(tuple, got)) == sorted(map(tuple, D.topic_tagging(pages, topics).collect())) and len(got) == 15
+
+
+def test_page_tagging_keeps_one_key_for_a_page_however_many_tags_it_has(spark, out_dir):
+    source = f"{out_dir}/pages"
+    topics = spark.createDataFrame([(i, name, "E", name, "", [name]) for i, name in enumerate(["water", "energy", "waste"])],
+                                   "topic_idx int, table_name string, pillar string, category string, notes string, keywords array<string>")
+    pages = spark.createDataFrame([("d", i, "water, energy and waste") for i in range(10)] * 2 + [("d", 3, "water and more waste")], "pdf_path string, page int, text string")
+    pages.repartition(3).write.parquet(source)
+    stream = SJ.page_tagging_stream(SJ.read_stream(spark, source, pages), D.topic_rows(topics))
+    query = stream.writeStream.format("noop").option("checkpointLocation", f"{out_dir}/state").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) == 11
+    got = SJ.run_page_tagging(spark, source, topics, f"{out_dir}/run").select("page", "table_name").collect()
+    assert len(got) == len(set(got)) == 30

@@ -1,6 +1,7 @@
 """The stored fact table: small updates, edited manifests and streams equal whole runs."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from kpiloom.operators import quality as Q
 from kpiloom.plans import store as ST
 from kpiloom.plans.execute import run_kpi_extraction
 from kpiloom.plans.incremental import upsert_kpi_facts
+from kpiloom.session import SIZE_CONF, sized_for_memory
 from kpiloom.sources.tables import Corpus
 from kpiloom.streaming.jobs import run_kpi_stream
 
@@ -82,3 +84,23 @@ def test_streamed_results_equal_a_run_in_any_order(spark, corpus, out_dir):
     got = run_kpi_stream(spark, corpus, out_dir + "/grids", out_dir + "/failures", out_dir + "/stream", files_per_batch=1)
     assert len(ST.PartStore(spark, out_dir + "/stream/facts").versions()) == 3
     assert _facts(got) == _facts(run_kpi_extraction(spark, corpus, out_dir + "/whole", write_reports=False).facts)
+
+
+def test_keys_that_compress_well_are_not_taken_for_a_small_table(spark, out_dir):
+    path = f"{out_dir}/keys"
+    spark.range(100_000).selectExpr("'filings/one.pdf' as pdf_path", "int(id % 50) as page").coalesce(1).write.parquet(path)
+    keys = spark.read.parquet(path)
+
+    def plan():
+        return keys.join(keys.withColumnRenamed("page", "other"), "pdf_path", "left_semi")._jdf.queryExecution().sparkPlan().toString()
+
+    limit, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get(SIZE_CONF)
+    old = spark.conf.get(limit)
+    spark.conf.set(limit, str(4 * sum(f.stat().st_size for f in Path(path).glob("*.parquet"))))
+    try:
+        assert "BroadcastHashJoin" in plan()
+        with sized_for_memory(spark):
+            assert "BroadcastHashJoin" not in plan()
+        assert spark.conf.get(SIZE_CONF) == before
+    finally:
+        spark.conf.set(limit, old)
